@@ -1,0 +1,4 @@
+-- Citing numbers of every cited patent, ascending, repeats kept.
+SELECT cited, list(citing ORDER BY citing) AS citing_list
+FROM cite_edges WHERE citing IS NOT NULL AND cited IS NOT NULL
+GROUP BY cited
