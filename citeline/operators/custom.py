@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citeline.session import ship_package
+
 
 def map_records(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                 schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of rows; it may emit any number of rows per row."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
@@ -29,13 +33,20 @@ def map_records(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 
 def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: T.StructType | str) -> DataFrame:
+                  schema: T.StructType | str,
+                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  combine_schema: T.StructType | str | None = None) -> DataFrame:
     """Apply ``fn`` to all rows of each key group.
 
-    The whole group is handed to ``fn`` as one pandas frame, so a group
-    must fit in a Python worker's memory: pre-aggregate hot keys with
-    built-in aggregates before calling this.
+    ``fn`` gets a whole group as one pandas frame, so a group must fit in a
+    Python worker's memory.  Pass ``combine`` -- a function that condenses
+    one Arrow batch to a few rows per key, like a map-side combiner -- when
+    a key may hold a large share of the rows: it runs before the shuffle,
+    and ``fn`` then receives the combined rows (``combine_schema``).
     """
+    ship_package(df.sparkSession)
+    if combine is not None:
+        df = map_records(df, combine, combine_schema or df.schema)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
@@ -96,6 +107,7 @@ def pipe_commands(spark: SparkSession, lines: DataFrame, map_cmd: str, reduce_cm
     first ``sep``; value is null when a line has no ``sep``.
     """
     sc = spark.sparkContext
+    ship_package(spark)
     for f in files:
         sc.addFile(os.path.abspath(f))
     line_schema = T.StructType([T.StructField("value", T.StringType())])
