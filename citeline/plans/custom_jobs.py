@@ -41,10 +41,11 @@ def country_claims_piped(spark: SparkSession, data_dir: str, map_program: str =
 def claims_rows(batch: pd.DataFrame) -> pd.DataFrame:
     """Example row function: (country, claims) for records whose claims parse, none otherwise.
 
-    Blank or null claims count as 0; a record with junk claims emits no row.
+    Blank or null claims count as 0; a record with junk claims, or a value
+    outside 64 bits, emits no row.
     """
     text = batch["claims"].fillna("").str.strip(" \t\r\n")
-    ok = (text == "") | text.map(lambda s: WHOLE_NUMBER.fullmatch(s) is not None)
+    ok = (text == "") | text.map(lambda s: WHOLE_NUMBER.fullmatch(s) is not None and -(2 ** 63) <= int(s) < 2 ** 63)
     keep = batch[ok]
     values = text[ok].map(lambda s: int(s) if s else 0)
     return pd.DataFrame({"country": keep["country"].str.replace('"', "", regex=False),
