@@ -86,8 +86,8 @@ def validate_sort(spark: SparkSession, path: str, key: str = "key") -> DataFrame
     """
     df = spark.read.parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
-    row_digest = F.conv(F.substring(F.md5(F.concat(*[F.coalesce(F.col(c).cast("binary"), F.lit(b""))
-                                                      for c in df.columns if not c.startswith("_")])), 1, 8), 16, 10)
+    fields = [c for c in df.columns if not c.startswith("_")]
+    row_digest = F.conv(F.substring(F.md5(F.to_json(F.struct(*fields))), 1, 8), 16, 10)
     w = Window.partitionBy("_file").orderBy("_idx")
     within = df.select("_file", "_idx", F.col(key).alias("_k"), row_digest.cast("decimal(38,0)").alias("_h"),
                        F.lag(F.col(key)).over(w).alias("_prev"))
