@@ -434,3 +434,23 @@ def duplicate_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_list("path")).alias("paths")))
     return groups.where(F.col("n_files") >= 2).select("md5", "length", "n_files", "paths")
 
+
+
+# ------------------------------------------------------------- sorting
+
+
+def citation_sort_check(spark: SparkSession, data_dir: str, out: str | None = None,
+                        num_files: int | None = None) -> DataFrame:
+    """Sort the citation rows into globally ordered Parquet files, then validate them.
+
+    Rows are ordered by (cited, citing) with nulls first, range-partitioned
+    into files that each hold one contiguous key range.  Returns one row:
+    the number of rows, the number of order violations (0 when sorted) and
+    an order-independent checksum of the rows.
+    """
+    from citeline.operators.sorting import sort_records, validate_sort
+    path = output_path(spark, "citation_sort_check", out)
+    edges = table(spark, data_dir, "cite_edges")
+    keyed = edges.select(F.struct(F.col("cited"), F.col("citing")).alias("key"), "citing", "cited")
+    sort_records(keyed, path, key="key", num_files=num_files, tie_breaker=None)
+    return validate_sort(spark, path, key="key")
