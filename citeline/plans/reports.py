@@ -80,8 +80,9 @@ def citation_counts_text_order(spark: SparkSession, data_dir: str, out: str | No
     path = output_path(spark, "citation_counts_text_order", out)
     counts = citations.citation_counts(table(spark, data_dir, "cite_edges"))
     ranked = with_position(counts, [F.col("cited").cast("string")])
-    ordered = ranked.orderBy(F.col("cited").cast("string"))
-    write_key_value_text(ordered, path, "cited", "n_citations")
+    # Rows are already range-partitioned and sorted by position, so part
+    # files in name order hold the lines in position order.
+    write_key_value_text(ranked, path, "cited", "n_citations")
     return ranked.select("cited", "n_citations", "position")
 
 
