@@ -70,6 +70,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout of long-lived state (stream checkpoints, stores);
+# a change of layout gets new folders instead of resuming incompatible state.
+STATE_VERSION = "v1"
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """A folder under the shared work root for one job's outputs.
 
@@ -77,6 +82,8 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     earlier run's output.
     """
     path = "/".join([checkpoint_root(spark), "citeline", *parts])
+    if not fresh:
+        path = f"{path}/{STATE_VERSION}"
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
