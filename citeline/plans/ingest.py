@@ -29,6 +29,18 @@ from citeline.sources.files import committed, output_exists, publish_dir
 EDGE_COLUMNS = ["citing", "cited"]
 
 
+def new_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs of a delivery that equal no row of the citation table.
+
+    The table is scanned once and reduced to the rows that match a delivery
+    pair (a semi-join, whose small delivery side adaptive execution can
+    broadcast), and only that reduced set is anti-joined with the pairs.
+    The citation table itself is never shuffled for a delivery.
+    """
+    existing = valid_edges(edges).select(*EDGE_COLUMNS).join(pairs, EDGE_COLUMNS, "left_semi")
+    return pairs.join(existing, EDGE_COLUMNS, "left_anti")
+
+
 def _publish(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as Parquet to ``root/name`` through a private staging folder."""
     final = f"{root}/{name}"
@@ -86,8 +98,7 @@ def ingest_delivery(spark: SparkSession, lines: DataFrame, store: CitationStore,
         if not committed(spark, qpath):
             bad = check_delivery(lines).where(~F.col("valid")).select("file", "line_no", "value")
             _publish(spark, bad, quarantine_root.rstrip("/"), f"delivery={delivery_id}")
-        existing = valid_edges(store.read(exclude=delivery_id)).select(*EDGE_COLUMNS)
-        new = delivery_pairs(lines).join(existing, EDGE_COLUMNS, "left_anti")
+        new = new_pairs(delivery_pairs(lines), store.read(exclude=delivery_id))
         store.append(delivery_id, new)
     return spark.read.parquet(store.delivery_path(delivery_id)).select(*EDGE_COLUMNS)
 
@@ -149,8 +160,7 @@ class CountStore:
 
 def delivery_increments(lines: DataFrame, edges: DataFrame) -> DataFrame:
     """(cited, n_new): new distinct valid pairs of a delivery per cited patent."""
-    existing = valid_edges(edges).select(*EDGE_COLUMNS)
-    new = delivery_pairs(lines).join(existing, EDGE_COLUMNS, "left_anti")
+    new = new_pairs(delivery_pairs(lines), edges)
     return new.groupBy("cited").agg(F.count(F.lit(1)).alias("n_new"))
 
 
