@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each job returns.
+"""Expected-result SQL, in DuckDB's dialect, stating what each job returns.
 
 Each ``sql/<job>.sql`` file computes the job's expected rows directly from
 the tables, registered as views under their table names.  The tests run

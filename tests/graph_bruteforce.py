@@ -1,4 +1,4 @@
-"""Plain-Python graph algorithms used as brute-force references in tests."""
+"""Plain-Python graph algorithms, the brute-force expectations of the graph tests."""
 
 from __future__ import annotations
 
