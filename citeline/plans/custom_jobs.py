@@ -18,6 +18,20 @@ from citeline.plans.common import table
 WHOLE_NUMBER = re.compile(r"-?[0-9]+")
 
 
+def _executor_python(spark: SparkSession) -> str:
+    """The interpreter to start the example programs with on executors.
+
+    The session's ``spark.pyspark.python`` setting, else ``PYSPARK_PYTHON``
+    (how clusters name the executors' Python), else this process's own
+    interpreter, which is the executors' one in local mode.
+    """
+    import os
+
+    conf = spark.sparkContext.getConf()
+    return (conf.get("spark.pyspark.python", None) or os.environ.get("PYSPARK_PYTHON")
+            or ("python3" if not sys.executable else sys.executable))
+
+
 def country_claims_piped(spark: SparkSession, data_dir: str, map_program: str = str(CLAIMS_MAP),
                          reduce_program: str = str(CLAIMS_REDUCE), interpreter: str | None = None,
                          num_reducers: int | None = None) -> DataFrame:
@@ -28,7 +42,7 @@ def country_claims_piped(spark: SparkSession, data_dir: str, map_program: str =
     (claims are trimmed of both anyway).  Both programs are shipped with
     the job and run next to it.
     """
-    run = interpreter or (sys.executable if sys.executable else "python3")
+    run = interpreter or _executor_python(spark)
     patents = table(spark, data_dir, "patent_records")
     lines = records_as_lines(patents).select(F.regexp_replace("value", "[\r\n]", " ").alias("value"))
     map_name = map_program.rsplit("/", 1)[-1]
