@@ -18,14 +18,16 @@ def duplicate_edges(edges: DataFrame) -> DataFrame:
 def mutual_citations(edges: DataFrame) -> DataFrame:
     """(patent_a, patent_b), a < b, for distinct patents that cite each other.
 
-    Each distinct edge is keyed by its unordered pair; a pair is mutual
-    when both directions occur.  One aggregation, no self-join.
+    Every non-self edge is keyed by its unordered pair and tagged with its
+    direction; a pair is mutual when both directions occur, i.e. the
+    smallest and largest tag differ.  One partially aggregated shuffle, no
+    self-join and no separate de-duplication.
     """
-    e = valid_edges(edges).where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
-    a = F.least("citing", "cited")
-    b = F.greatest("citing", "cited")
-    return (e.groupBy(a.alias("patent_a"), b.alias("patent_b")).agg(F.count(F.lit(1)).alias("_d"))
-            .where(F.col("_d") == 2).drop("_d"))
+    e = valid_edges(edges).where(F.col("citing") != F.col("cited"))
+    forward = F.col("citing") < F.col("cited")
+    return (e.groupBy(F.least("citing", "cited").alias("patent_a"), F.greatest("citing", "cited").alias("patent_b"))
+            .agg(F.min(forward).alias("_lo"), F.max(forward).alias("_hi"))
+            .where(F.col("_lo") != F.col("_hi")).select("patent_a", "patent_b"))
 
 
 def delivery_fields(value: Column) -> tuple[Column, Column, Column]:

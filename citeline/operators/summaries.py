@@ -118,8 +118,13 @@ def repeated_records(patents: DataFrame) -> DataFrame:
     """(patent, n_rows, n_versions) for patent numbers with two or more record rows.
 
     Versions are distinct whole rows; grouping treats null as equal to null.
+    The repeated patent numbers are found first with a partial count per
+    patent; only their rows -- a small share -- are then grouped by all
+    columns, so the full records are never shuffled.
     """
-    versions = patents.groupBy(*patents.columns).agg(F.count(F.lit(1)).alias("_k"))
-    return (versions.groupBy("patent")
-            .agg(F.sum("_k").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-            .where(F.col("n_rows") >= 2))
+    repeated = (patents.groupBy("patent").agg(F.count(F.lit(1)).alias("n_rows"))
+                .where(F.col("n_rows") >= 2))
+    rows = patents.join(repeated.select("patent"), "patent", "left_semi")
+    versions = (rows.groupBy(*patents.columns).agg(F.count(F.lit(1)).alias("_k"))
+                .groupBy("patent").agg(F.count(F.lit(1)).alias("n_versions")))
+    return repeated.join(versions, "patent").select("patent", F.col("n_rows").cast("bigint"), "n_versions")
