@@ -61,49 +61,90 @@ def run_to_completion(query_df: DataFrame, root: str, output_mode: str, sink) ->
         raise RuntimeError(str(q.exception()))
 
 
-def keep_counts_current(counts: DataFrame, keys: list[str], value: str, root: str) -> DataFrame:
-    """Run a streaming aggregation in update mode and return the current totals.
+def _latest(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
-    Each batch writes only the keys it changed, with their new totals; the
-    current table is the latest total of every key.
+
+def current_counts(spark: SparkSession, root: str, keys: list[str], value: str) -> DataFrame | None:
+    """Latest total per key: the newest snapshot plus the batches written after it.
+
+    Batch folders are partitions (``batch=<id>``), so older batches are
+    pruned from the scan rather than read and discarded.
     """
     updates = f"{root}/updates"
-    run_to_completion(counts, root, "update", _idempotent_batch_writer(updates))
-    spark = counts.sparkSession
-    schema = T.StructType([f for f in counts.schema.fields] + [T.StructField("batch", T.LongType())])
     if not output_exists(spark, updates):
-        return spark.createDataFrame([], schema).drop("batch")
+        return None
     hist = spark.read.parquet(updates)
-    return hist.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+    snap_root = f"{root}/snapshots"
+    if output_exists(spark, snap_root):
+        snaps = spark.read.parquet(snap_root)
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            base = snaps.where(F.col("upto") == upto).select(*keys, value, F.col("upto").alias("batch"))
+            hist = base.unionByName(hist.where(F.col("batch") > upto).select(*keys, value, "batch"))
+    return _latest(hist, keys, value)
+
+
+def keep_counts_current(counts: DataFrame, keys: list[str], value: str, root: str,
+                        compact_every: int = 50) -> DataFrame:
+    """Run a streaming aggregation in update mode and return the current totals.
+
+    Each batch writes only the keys it changed, with their new totals; the
+    current table is the latest total of every key.  Once ``compact_every``
+    batches have accumulated after the newest snapshot, the current table
+    is written as a new snapshot (``snapshots/upto=<batch>``), so reads
+    stay bounded however long the stream runs.
+    """
+    run_to_completion(counts, root, "update", _idempotent_batch_writer(f"{root}/updates"))
+    spark = counts.sparkSession
+    current = current_counts(spark, root, keys, value)
+    if current is None:
+        schema = T.StructType(list(counts.schema.fields))
+        return spark.createDataFrame([], schema)
+    batches = spark.read.parquet(f"{root}/updates").agg(F.max("batch")).first()[0]
+    snap_root = f"{root}/snapshots"
+    last = (spark.read.parquet(snap_root).agg(F.max("upto")).first()[0]
+            if output_exists(spark, snap_root) else -1)
+    if batches is not None and batches - last >= compact_every:
+        final = f"{snap_root}/upto={batches}"
+        if not committed(spark, final):
+            staged = f"{snap_root}/_staging/upto={batches}-{uuid.uuid4().hex[:12]}"
+            current.write.mode("errorifexists").parquet(staged)
+            publish_dir(spark, staged, final)
+        current = current_counts(spark, root, keys, value)
+    return current
 
 
 def streaming_citation_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None,
+        compact_every: int = 50) -> DataFrame:
     """In-degree of every cited patent, kept current as citation rows arrive."""
     root = root or stream_root(spark, "citation_counts", data_dir)
     edges = table_stream(spark, data_dir, "cite_edges", max_files)
     counts = valid_edges(edges).groupBy("cited").agg(F.count(F.lit(1)).alias("n_citations"))
-    return keep_counts_current(counts, ["cited"], "n_citations", root)
+    return keep_counts_current(counts, ["cited"], "n_citations", root, compact_every)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None,
+        compact_every: int = 50) -> DataFrame:
     """Word frequencies of the corpus, kept current as lines arrive."""
     root = root or stream_root(spark, "word_count", data_dir)
     lines = table_stream(spark, data_dir, "book_lines", max_files)
     counts = (lines.select(F.explode(words("value")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    return keep_counts_current(counts, ["word"], "n", root)
+    return keep_counts_current(counts, ["word"], "n", root, compact_every)
 
 
 def streaming_country_year_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                                  max_files: int | None = None) -> DataFrame:
+                                  max_files: int | None = None,
+        compact_every: int = 50) -> DataFrame:
     """Records per country and year, kept current as records arrive (late years included)."""
     root = root or stream_root(spark, "country_year_counts", data_dir)
     patents = table_stream(spark, data_dir, "patent_records", max_files)
     counts = (patents.groupBy(country_code("country").alias("country"), "gyear")
               .agg(F.count(F.lit(1)).alias("n_patents")))
-    return keep_counts_current(counts, ["country", "gyear"], "n_patents", root)
+    return keep_counts_current(counts, ["country", "gyear"], "n_patents", root, compact_every)
 
 
 def streaming_edge_dedup(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -57,3 +57,17 @@ def test_edge_dedup_and_delivery_ingest(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/cite_delivery_lines.parquet")
     new = delivery_pairs(lines).join(expected, ["citing", "cited"], "left_anti")
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, new.collect()))
+
+
+def test_counts_compact_into_snapshots(spark, sf001, tmp_path):
+    import glob
+    data = tmp_path / "data"
+    data.mkdir()
+    split_table(f"{sf001}/cite_edges.parquet", "cite_edges", data, 5)
+    root = str(tmp_path / "state")
+    out = jobs.streaming_citation_counts(spark, str(data), root=root, max_files=1, compact_every=2)
+    assert glob.glob(f"{root}/snapshots/upto=*")
+    batch = citation_counts(spark.read.parquet(f"{sf001}/cite_edges.parquet"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+    again = jobs.streaming_citation_counts(spark, str(data), root=root, max_files=1, compact_every=2)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
