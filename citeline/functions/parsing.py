@@ -14,6 +14,11 @@ SIGNED_DIGITS = r"^-?[0-9]+$"
 UNSIGNED_DIGITS = r"^[0-9]+$"
 
 
+def regex_literal(s: str) -> str:
+    """``s`` escaped for use as a literal inside a Java regular expression."""
+    return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in s)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citeline.functions.parsing import regex_literal
 from citeline.session import ship_package
 
 
@@ -114,15 +115,11 @@ def pipe_commands(spark: SparkSession, lines: DataFrame, map_cmd: str, reduce_cm
     mapped = spark.createDataFrame(
         lines.select("value").rdd.mapPartitions(run_program(map_cmd)).map(lambda s: (s,)), line_schema)
     if reduce_cmd is not None:
-        key = F.split(F.col("value"), _regex_literal(sep), 2).getItem(0)
+        key = F.split(F.col("value"), regex_literal(sep), 2).getItem(0)
         parts = [num_reducers] if num_reducers else []
         grouped = (mapped.withColumn("_key", key).repartition(*parts, "_key")
                    .sortWithinPartitions("_key").select("value"))
         mapped = spark.createDataFrame(
             grouped.rdd.mapPartitions(run_program(reduce_cmd)).map(lambda s: (s,)), line_schema)
-    pieces = F.split(F.col("value"), _regex_literal(sep), 2)
+    pieces = F.split(F.col("value"), regex_literal(sep), 2)
     return mapped.select(pieces.getItem(0).alias("key"), F.get(pieces, 1).alias("value"))
-
-
-def _regex_literal(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in s)

@@ -6,11 +6,13 @@ Table names: ``patent_records``, ``cite_edges``, ``cite_delivery_lines``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citeline.functions.parsing import regex_literal
+
 from citeline.operators import citations, joins, linkage, quality, ranking, records, summaries, text
-from citeline.operators.sorting import with_position
+from citeline.operators.sorting import secondary_sort, sort_records, validate_sort, with_position
 from citeline.plans.common import output_path, table
 from citeline.sources.blobs import file_checksums as checksums
 from citeline.sources.blobs import slice_bytes
@@ -64,11 +66,7 @@ def citation_counts_chained(spark: SparkSession, data_dir: str, out: str | None
     path = output_path(spark, "citation_counts_chained", out)
     counts = citations.citation_counts(table(spark, data_dir, "cite_edges"))
     write_key_value_text(counts, path, "cited", "n_citations", sep=sep)
-    return parse_count_lines(read_text_lines(spark, path), _escape(sep))
-
-
-def _escape(sep: str) -> str:
-    return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
+    return parse_count_lines(read_text_lines(spark, path), regex_literal(sep))
 
 
 def citation_counts_text_order(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -239,9 +237,6 @@ def country_year_sorted_counts(spark: SparkSession, data_dir: str, out: str | No
 
 def write_country_year_counts(unpacked: DataFrame, path: str) -> DataFrame:
     """Count (country, gyear) and write one file per country group, years ascending."""
-    from pyspark.sql import Window
-
-    from citeline.operators.sorting import secondary_sort
     counts = unpacked.groupBy("country", "gyear").agg(F.count(F.lit(1)).alias("n_patents"))
     counts = counts.withColumn("year_rank", F.row_number().over(
         Window.partitionBy("country").orderBy("gyear")))
@@ -449,7 +444,6 @@ def citation_sort_check(spark: SparkSession, data_dir: str, out: str | None = No
     the number of rows, the number of order violations (0 when sorted) and
     an order-independent checksum of the rows.
     """
-    from citeline.operators.sorting import sort_records, validate_sort
     path = output_path(spark, "citation_sort_check", out)
     edges = table(spark, data_dir, "cite_edges")
     keyed = edges.select(F.struct(F.col("cited"), F.col("citing")).alias("key"), "citing", "cited")
