@@ -14,6 +14,7 @@ from citeline.functions.parsing import regex_literal
 from citeline.operators import citations, joins, linkage, quality, ranking, records, summaries, text
 from citeline.operators.sorting import secondary_sort, sort_records, validate_sort, with_position
 from citeline.plans.common import output_path, table
+from citeline.session import work_dir
 from citeline.sources.blobs import file_checksums as checksums
 from citeline.sources.blobs import slice_bytes
 from citeline.sources.sequencefile import read_sequencefile, write_sequencefile
@@ -190,7 +191,7 @@ def inner_join_counts_by_year(spark: SparkSession, data_dir: str, out: str | Non
 def sql_citation_report(spark: SparkSession, data_dir: str, table_root: str | None = None,
                         order_by: tuple[str, ...] = ("year", "country")) -> DataFrame:
     """Load ``cite`` and ``apat`` catalog tables (replacing their rows), then report in SQL."""
-    root = table_root or output_path(spark, "tables", None).rsplit("/run-", 1)[0]
+    root = table_root or work_dir(spark, "tables", fresh=False)
     load_table(spark, "cite", table(spark, data_dir, "cite_edges").select("citing", "cited"), f"{root}/cite")
     load_table(spark, "apat", table(spark, data_dir, "patent_records"), f"{root}/apat")
     return joins.sql_report(spark, "cite", "apat", order_by)
