@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +47,16 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     The draw hashes the row's source file and row index with the seed, so
     the same seed on the same files keeps the same rows whatever the
     partitioning, the cluster size or a retried task.  Identical rows are
-    still drawn independently, since their row indexes differ.
+    still drawn independently, since their row indexes differ.  A frame
+    that is not a file scan falls back to ``DataFrame.sample``.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    h = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return df.where(u < F.lit(fraction)).select(*df.columns)
+    try:
+        h = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+        u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+        return df.where(u < F.lit(fraction)).select(*df.columns)
+    except AnalysisException:
+        # Not a file scan: Spark's own Bernoulli sampler, reproducible for the
+        # same seed and the same partitioning of the input.
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)

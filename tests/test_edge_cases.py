@@ -129,3 +129,15 @@ def test_delivery_validation(spark):
     assert typed[5] == (None, 5)
     assert typed[14] == (8, -9)
     assert 8 not in typed and 13 not in typed
+
+
+def test_sample_is_reproducible_and_sized(spark, sf001):
+    from citeline.operators.ranking import sample_rows
+    edges = spark.read.parquet(f"{sf001}/cite_edges.parquet")
+    a = sorted(map(tuple, sample_rows(edges, 0.01, 7).collect()), key=str)
+    b = sorted(map(tuple, sample_rows(spark.read.parquet(f"{sf001}/cite_edges.parquet"), 0.01, 7).collect()), key=str)
+    assert a == b
+    n = edges.count()
+    assert abs(len(a) - n * 0.01) <= 4 * (n * 0.01 * 0.99) ** 0.5
+    made = spark.createDataFrame([(i, i) for i in range(1000)], "citing bigint, cited bigint")
+    assert sample_rows(made, 0.5, 1).count() == sample_rows(made, 0.5, 1).count()
