@@ -40,8 +40,13 @@ class GramSet:
 
 @dataclass
 class ToxicityModel:
-    """``weights`` per n-gram bucket, zero for those not kept, and the bias."""
+    """Kept n-gram buckets with their naive Bayes ratios and fitted weights, and the bias.
 
+    A text's features are the ratios of its n-grams, scaled to unit length.
+    """
+
+    grams: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -69,21 +74,20 @@ def _select_batches(place: np.ndarray):
 
 
 def fit_logistic(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray,
-                 penalty: float = 1.0, steps: int = 400) -> tuple[np.ndarray, float]:
+                 penalty: float = 0.05, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias of an L2-penalised logistic regression.
 
     ``rows`` lists the features present in each text; a present feature has
-    the value ``scale`` gives it.  Accelerated gradient descent.
+    the value ``scale`` gives it, and every text is scaled to unit length.
+    Accelerated gradient descent.
     """
     at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     gram = np.concatenate(rows).astype(np.int64)
-    value = scale[gram]
+    value = scale[gram] / np.sqrt(np.bincount(at, scale[gram] ** 2, len(rows)) + 1)[at]
     n, base = len(rows), np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))
     w, b = np.zeros(len(scale)), base
     ahead_w, ahead_b = w, b
-    # The largest curvature is at most a quarter of the largest squared row norm.
-    norms = np.bincount(at, value * value, n)
-    rate = 1 / (0.25 * (np.percentile(norms, 99) + 1) + penalty / n)
+    rate = 1 / (0.25 * 2 + penalty / n)  # curvature: a quarter of the squared row length, bias included
     for k in range(steps):
         miss = 1 / (1 + np.exp(-np.clip(np.bincount(at, value * ahead_w[gram], n) + ahead_b, -30, 30))) - toxic
         new_w = ahead_w - rate * (np.bincount(gram, value * miss[at], len(scale)) / n + penalty / n * ahead_w)
@@ -100,7 +104,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     whose presence differs most between the classes are kept, and a logistic
     regression on them, each scaled by its ratio, is fitted on at most about
     ``TRAINING_ROWS`` rows chosen by hash.  Without rows of both classes the
-    model scores by the share of toxic rows alone (0 without any).
+    model scores near 1 if all labelled rows are toxic, near 0 otherwise.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -108,10 +112,10 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
             .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     clean_n, toxic_n = sizes.get(0, 0), sizes.get(1, 0)
-    weights = np.zeros(BUCKETS, np.float32)
     if not clean_n or not toxic_n:
         share = toxic_n / max(1, toxic_n + clean_n)
-        return ToxicityModel(weights, 30.0 if share else -30.0)
+        none = np.zeros(0)
+        return ToxicityModel(none.astype(np.int64), none, none, 30.0 if share else -30.0)
     # Contrast of the two presence rates in standard errors.
     rate = (F.col("toxic") + F.col("clean")) / float(clean_n + toxic_n)
     contrast = F.abs(F.col("toxic") / toxic_n - F.col("clean") / clean_n) / F.sqrt(
@@ -124,8 +128,7 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = sample.mapInArrow(_select_batches(place), "toxic int, grams array<int>").toPandas()
     w, bias = fit_logistic([np.asarray(g, np.int64) for g in rows["grams"]], rows["toxic"].to_numpy(float), ratio)
-    weights[best["gram"]] = w * ratio
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(best["gram"].to_numpy(), ratio, w, float(bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,15 +138,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    known = np.flatnonzero(model.weights)
-    shared = spark.sparkContext.broadcast((known, model.weights[known], model.bias))  # at most KEPT_FEATURES
+    shared = spark.sparkContext.broadcast(model)  # at most KEPT_FEATURES n-grams
 
     def run(batches):
-        found, values, bias = shared.value
-        weights, grams = np.zeros(BUCKETS, np.float32), GramSet()
-        weights[found] = values
+        known, grams = shared.value, GramSet()
+        parts = np.zeros((2, BUCKETS))  # of the weighted sum and of the squared length
+        parts[:, known.grams] = known.weights * known.ratios, known.ratios ** 2
         for batch in batches:
-            raw = np.array([weights[grams.of(t.as_py())].sum() for t in batch.column("text")], float) + bias
+            sums = np.array([parts[:, grams.of(t.as_py())].sum(1) for t in batch.column("text")]).reshape(-1, 2)
+            raw = sums[:, 0] / np.sqrt(sums[:, 1] + 1) + known.bias
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))],
                                              [*batch.schema.names, "score"])
 
