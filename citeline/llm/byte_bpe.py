@@ -21,7 +21,7 @@ from citeline.session import ship_package
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_RUNS = 400_000  # runs of letters whose ids a worker remembers
+CACHED = 350_000  # runs, and pieces, whose ids a worker remembers, twice over
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,6 +93,26 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Memory:
+    """Remembers what was asked for lately: a full half replaces the older half."""
+
+    def __init__(self):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def get(self, key: str, make) -> bytes:
+        value = self.new.get(key)
+        if value is None:
+            value = self.old.get(key)
+            if value is None:
+                value = make(key)
+            if len(key) < 64:
+                self.new[key] = value
+                if len(self.new) >= CACHED:
+                    self.old, self.new = self.new, {}
+        return value
+
+
 class Encoder:
     """Encodes texts; remembers the ids of runs between single spaces.
 
@@ -105,26 +125,24 @@ class Encoder:
     PIECES = regex.compile(SPLIT_PATTERN)
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks = ranks
+        self.runs, self.pieces = Memory(), Memory()
+
+    def _piece(self, piece: str) -> bytes:
+        ids = merge_piece(piece.encode("utf-8"), self.ranks)
+        return b"".join([x.to_bytes(4, "little") for x in ids])
 
     def _run(self, run: str) -> bytes:
-        ids = [x for piece in self.PIECES.findall(run) for x in merge_piece(piece.encode("utf-8"), self.ranks)]
-        if len(self.known) >= CACHED_RUNS:
-            self.known.clear()
-        packed = b"".join([x.to_bytes(4, "little") for x in ids])
-        if len(run) < 64:
-            self.known[run] = packed
-        return packed
+        # A space and letters are one piece, as most runs are.
+        if run[1:].isalpha() and (run[0] == " " or run[0].isalpha()):
+            return self._piece(run)
+        return b"".join([self.pieces.get(p, self._piece) for p in self.PIECES.findall(run)])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         first, *rest = self.RUNS.split(text) if self.UNEVEN.search(text) else text.split(" ")
-        known, out = self.known, [self._run(first)]
-        for run in rest:
-            run = " " + run
-            ids = known.get(run)
-            out.append(self._run(run) if ids is None else ids)
-        return b"".join(out)
+        get, encode = self.runs.get, self._run
+        return b"".join([get(first, encode), *[get(" " + run, encode) for run in rest]])
 
 
 def _with_column(batch: pa.RecordBatch, values: list[bytes], name: str) -> pa.RecordBatch:
