@@ -45,7 +45,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """A model trained on the labelled documents that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(learned, "doc_id").select("text", "toxic"))
+    return toxicity.train_toxicity(docs, learned)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -9,33 +9,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeline.llm.common import scratch, stored
 from citeline.session import ship_package
 
 BUCKETS = 1 << 20        # hashed n-grams
 SIZES = (3, 4, 5, 6)     # bytes per n-gram of the lower-cased UTF-8 text
 KEPT_FEATURES = 4_000    # n-grams that tell the classes apart best
-TRAINING_ROWS = 60_000   # bound on the labelled rows that fit the weights
+TRAINING_ROWS = 40_000   # bound on the labelled documents that a model is trained on
 STEP = np.uint32(0x01000193)
 
 
-class GramSet:
-    """Distinct n-gram buckets of a text; keeps one flag per bucket between calls."""
+def gram_codes(text: str | None):
+    """Yield the bucket of every n-gram of a text, one array per size."""
+    letters = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8"), np.uint8).astype(np.uint32)
+    mixed, code = letters * np.uint32(0x85EBCA6B), letters * np.uint32(0x9E3779B1)
+    for n in range(2, min(max(SIZES), len(letters)) + 1):
+        code = code[:-1] * STEP ^ mixed[n - 1:]
+        if n in SIZES:
+            yield (code ^ code >> np.uint32(15)) & np.uint32(BUCKETS - 1)
 
-    def __init__(self):
-        self.seen = np.zeros(BUCKETS, bool)
 
-    def of(self, text: str | None) -> np.ndarray:
-        letters = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8"), np.uint8).astype(np.uint32)
-        code = letters * np.uint32(0x9E3779B1)
-        for n in range(2, max(SIZES) + 1):
-            if len(letters) < n:
-                break
-            code = code[:-1] * STEP ^ letters[n - 1:] * np.uint32(0x85EBCA6B)
-            if n in SIZES:
-                self.seen[(code ^ code >> np.uint32(15)) & np.uint32(BUCKETS - 1)] = True
-        found = np.flatnonzero(self.seen)
-        self.seen[found] = False
-        return found
+def kept_grams(text: str | None, place: np.ndarray) -> np.ndarray:
+    """Distinct features of a text; ``place`` maps a bucket to its feature, or -1."""
+    found = [place[codes] for codes in gram_codes(text)]
+    return np.unique(np.concatenate([f[f >= 0] for f in found])) if found else np.zeros(0, place.dtype)
+
+
+def places(grams: np.ndarray) -> np.ndarray:
+    place = np.full(BUCKETS, -1, np.int16)
+    place[grams] = np.arange(len(grams))
+    return place
 
 
 @dataclass
@@ -52,24 +55,26 @@ class ToxicityModel:
 
 
 def _count_batches(batches):
-    grams, counts = GramSet(), np.zeros((2, BUCKETS), np.int64)
+    counts, seen = np.zeros((2, BUCKETS), np.int64), np.zeros(BUCKETS, bool)
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            counts[toxic, grams.of(text.as_py())] += 1
+            for codes in gram_codes(text.as_py()):
+                seen[codes] = True
+            found = np.flatnonzero(seen)
+            counts[toxic, found] += 1
+            seen[found] = False
     found = np.flatnonzero(counts.any(0))
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[0, found]), pa.array(counts[1, found])],
                                      ["gram", "clean", "toxic"])
 
 
-def _select_batches(place: np.ndarray):
-    """``place`` maps a bucket to its feature number, or -1."""
+def _select_batches(grams: np.ndarray):
     def run(batches):
-        grams = GramSet()
+        place = places(grams)
         for batch in batches:
-            rows = [place[grams.of(t.as_py())] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([r[r >= 0].tolist() for r in rows], pa.list_(pa.int32()))],
-                ["toxic", "grams"])
+            rows = [kept_grams(t.as_py(), place).tolist() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))],
+                                             ["toxic", "grams"])
     return run
 
 
@@ -97,38 +102,41 @@ def fit_logistic(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray,
     return w, b
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on rows (text, toxic 0 or 1); rows with another label are left out.
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit a model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    Naive Bayes log-count ratios come from every labelled row.  The n-grams
-    whose presence differs most between the classes are kept, and a logistic
-    regression on them, each scaled by its ratio, is fitted on at most about
-    ``TRAINING_ROWS`` rows chosen by hash.  Without rows of both classes the
-    model scores near 1 if all labelled rows are toxic, near 0 otherwise.
+    Trains on at most about ``TRAINING_ROWS`` labels, chosen by a hash of the
+    document id; other values of ``toxic`` are left out.  The sample's size is
+    what allows its labels to be broadcast, so no text is shuffled.  The n-grams
+    whose presence differs most between the classes are kept, each is scaled by
+    its naive Bayes log-count ratio, and a logistic regression weighs them.
+    Without rows of both classes the model scores near 1 if all labelled rows
+    are toxic, near 0 otherwise.
     """
-    ship_package(labelled.sparkSession)
-    labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sums = (labelled.mapInArrow(_count_batches, "gram long, clean long, toxic long")
+    spark = docs.sparkSession
+    ship_package(spark)
+    usable = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
+                    f"{scratch(spark, 'toxicity')}/sample")
+    sums = (sample.mapInArrow(_count_batches, "gram long, clean long, toxic long")
             .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean_n, toxic_n = sizes.get(0, 0), sizes.get(1, 0)
     if not clean_n or not toxic_n:
-        share = toxic_n / max(1, toxic_n + clean_n)
         none = np.zeros(0)
-        return ToxicityModel(none.astype(np.int64), none, none, 30.0 if share else -30.0)
+        return ToxicityModel(none.astype(np.int64), none, none, 30.0 if toxic_n else -30.0)
     # Contrast of the two presence rates in standard errors.
     rate = (F.col("toxic") + F.col("clean")) / float(clean_n + toxic_n)
     contrast = F.abs(F.col("toxic") / toxic_n - F.col("clean") / clean_n) / F.sqrt(
         rate * (1.0 + 1e-6 - rate) * (1 / clean_n + 1 / toxic_n))
     best = sums.orderBy(contrast.desc(), "gram").limit(KEPT_FEATURES).toPandas()
     ratio = np.log(((best["toxic"] + 1) / (toxic_n + 2)) / ((best["clean"] + 1) / (clean_n + 2))).to_numpy()
-    place = np.full(BUCKETS, -1, np.int32)
-    place[best["gram"]] = np.arange(len(best))
-    share = min(1.0, TRAINING_ROWS / (clean_n + toxic_n))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = sample.mapInArrow(_select_batches(place), "toxic int, grams array<int>").toPandas()
+    grams = best["gram"].to_numpy()
+    rows = sample.mapInArrow(_select_batches(grams), "toxic int, grams array<int>").toPandas()
     w, bias = fit_logistic([np.asarray(g, np.int64) for g in rows["grams"]], rows["toxic"].to_numpy(float), ratio)
-    return ToxicityModel(best["gram"].to_numpy(), ratio, w, float(bias))
+    return ToxicityModel(grams, ratio, w, float(bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,12 +149,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)  # at most KEPT_FEATURES n-grams
 
     def run(batches):
-        known, grams = shared.value, GramSet()
-        parts = np.zeros((2, BUCKETS))  # of the weighted sum and of the squared length
-        parts[:, known.grams] = known.weights * known.ratios, known.ratios ** 2
+        known = shared.value
+        place, weighted, squares = places(known.grams), known.weights * known.ratios, known.ratios ** 2
         for batch in batches:
-            sums = np.array([parts[:, grams.of(t.as_py())].sum(1) for t in batch.column("text")]).reshape(-1, 2)
-            raw = sums[:, 0] / np.sqrt(sums[:, 1] + 1) + known.bias
+            found = [kept_grams(t.as_py(), place) for t in batch.column("text")]
+            raw = np.array([weighted[f].sum() / np.sqrt(squares[f].sum() + 1) for f in found], float) + known.bias
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))],
                                              [*batch.schema.names, "score"])
 
