@@ -10,8 +10,9 @@ CLAIMS_BLANKS = " \t\r\n"
 
 # An optional minus sign followed by ASCII digits; [0-9] never matches the
 # other Unicode digit blocks, unlike Python's str.isdigit.
-SIGNED_DIGITS = r"^-?[0-9]+$"
-UNSIGNED_DIGITS = r"^[0-9]+$"
+# ``\z`` ends the text; ``$`` would also match before a final line ending.
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
 
 
 def regex_literal(s: str) -> str:

@@ -67,7 +67,7 @@ def citations_made_by_year(edges: DataFrame, patents: DataFrame) -> DataFrame:
 def _diversity(weighted: DataFrame, key: str, n_name: str, index_name: str) -> DataFrame:
     """1 - sum of squared class shares per ``key`` from (key, class, k) rows."""
     per_class = weighted.groupBy(key, "cls").agg(F.sum("k").alias("k"))
-    agg = per_class.groupBy(key).agg(F.sum("k").alias("n"), F.sum(F.col("k") * F.col("k")).alias("s"))
+    agg = per_class.groupBy(key).agg(F.sum("k").alias("n"), F.sum(F.col("k").cast("double") * F.col("k")).alias("s"))
     return agg.select(key, F.col("n").cast("bigint").alias(n_name),
                       (F.lit(1.0) - F.col("s").cast("double")
                        / (F.col("n").cast("double") * F.col("n").cast("double"))).alias(index_name))

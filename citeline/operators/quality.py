@@ -38,7 +38,7 @@ def delivery_fields(value: Column) -> tuple[Column, Column, Column]:
     pair of surrounding double quotes removed -- ASCII digits with a value
     from 1 to 2^63-1.
     """
-    line = F.regexp_replace(value, "\r$", "")
+    line = F.regexp_replace(value, r"\r\z", "")
     parts = F.split(line, ",")
     f1 = positive_id(strip_quotes_once(F.btrim(F.get(parts, 0), F.lit(" "))))
     f2 = positive_id(strip_quotes_once(F.btrim(F.get(parts, 1), F.lit(" "))))

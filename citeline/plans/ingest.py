@@ -107,17 +107,24 @@ def _data_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def input_version(df: DataFrame) -> str:
+    """Names the files behind ``df``: changes with any file's path, size or modification time."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{n}:{total}".encode()).hexdigest()[:16]
+
+
 def ingest_cite_delivery(spark: SparkSession, data_dir: str, root: str | None = None,
-                         delivery_id: str = "cite_delivery_lines") -> DataFrame:
+                         delivery_id: str | None = None) -> DataFrame:
     """Merge the raw delivery table into the citation table of ``data_dir``.
 
     The store lives under ``root`` (default: a folder of the shared work
     root fixed per data folder, so reruns find earlier progress).
     """
     root = root or work_dir(spark, "citation_store", _data_key(data_dir), fresh=False)
+    lines = table(spark, data_dir, "cite_delivery_lines")
     store = CitationStore(spark, table(spark, data_dir, "cite_edges"), root)
-    return ingest_delivery(spark, table(spark, data_dir, "cite_delivery_lines"), store, delivery_id,
-                           f"{root}/quarantine")
+    return ingest_delivery(spark, lines, store, delivery_id or input_version(lines), f"{root}/quarantine")
 
 
 class CountStore:
@@ -158,14 +165,8 @@ class CountStore:
                         .cast("bigint").alias("n_citations"))
 
 
-def delivery_increments(lines: DataFrame, edges: DataFrame) -> DataFrame:
-    """(cited, n_new): new distinct valid pairs of a delivery per cited patent."""
-    new = new_pairs(delivery_pairs(lines), edges)
-    return new.groupBy("cited").agg(F.count(F.lit(1)).alias("n_new"))
-
-
 def citation_counts_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                           delivery_id: str = "cite_delivery_lines") -> DataFrame:
+                           delivery_id: str | None = None) -> DataFrame:
     """Stored citation counts updated with the delivery's new citations.
 
     Only the cited patents the delivery touches get increment rows; applying
@@ -173,7 +174,13 @@ def citation_counts_upsert(spark: SparkSession, data_dir: str, root: str | None
     """
     root = root or work_dir(spark, "count_store", _data_key(data_dir), fresh=False)
     edges = table(spark, data_dir, "cite_edges")
+    lines = table(spark, data_dir, "cite_delivery_lines")
+    delivery_id = delivery_id or input_version(lines)
+    root = f"{root}/base-{input_version(edges)}"  # changed base rows start new counts
     store = CountStore(spark, root)
     store.ensure_base(edges)
-    store.apply(delivery_id, delivery_increments(table(spark, data_dir, "cite_delivery_lines"), edges))
+    # Pairs that an earlier delivery brought are not new again.
+    added = ingest_delivery(spark, lines, CitationStore(spark, edges, f"{root}/citations"), delivery_id,
+                            f"{root}/quarantine")
+    store.apply(delivery_id, added.groupBy("cited").agg(F.count("*").alias("n_new")))
     return store.current()

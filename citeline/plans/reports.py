@@ -200,7 +200,7 @@ def inner_join_counts_by_year(spark: SparkSession, data_dir: str, out: str | Non
 def sql_citation_report(spark: SparkSession, data_dir: str, table_root: str | None = None,
                         order_by: tuple[str, ...] = ("year", "country")) -> DataFrame:
     """Load ``cite`` and ``apat`` catalog tables (replacing their rows), then report in SQL."""
-    root = table_root or work_dir(spark, "tables", fresh=False)
+    root = table_root or work_dir(spark, "tables")
     load_table(spark, "cite", table(spark, data_dir, "cite_edges").select("citing", "cited"), f"{root}/cite")
     load_table(spark, "apat", table(spark, data_dir, "patent_records"), f"{root}/apat")
     return joins.sql_report(spark, "cite", "apat", order_by)

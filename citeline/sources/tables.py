@@ -29,6 +29,8 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, location: str |
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:t) ({cols}) USING parquet{where}", args={"t": name})
+    if location:  # the table may exist at another folder, which earlier results still read
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) SET LOCATION '{location}'", args={"t": name})
     view = f"__load_{name}"
     rows.createOrReplaceTempView(view)
     spark.sql("INSERT OVERWRITE TABLE IDENTIFIER(:t) SELECT * FROM IDENTIFIER(:v)",

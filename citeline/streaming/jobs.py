@@ -21,13 +21,13 @@ from citeline.sources.files import committed, output_exists, publish_dir
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``data_dir`` as they arrive.
 
-    Files named ``<name>.parquet`` (or a folder of that name's parts) are
+    Files named ``<name>*.parquet``, and the parts of folders so named, are
     picked up; ``max_files`` bounds the files per micro-batch.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -29,6 +29,21 @@ def test_counts_survive_restart(spark, sf001, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_counts_of_a_folder_table(spark, sf001, tmp_path):
+    """A table stored as a folder of part files is streamed whole, across a restart."""
+    table = tmp_path / "cite_edges.parquet"
+    table.mkdir()
+    src = pq.read_table(f"{sf001}/cite_edges.parquet")
+    half = src.num_rows // 2
+    pq.write_table(src.slice(0, half), table / "part-00000.parquet")
+    root = str(tmp_path / "state")
+    jobs.streaming_citation_counts(spark, str(tmp_path), root=root)
+    pq.write_table(src.slice(half), table / "part-00001.parquet")
+    out = jobs.streaming_citation_counts(spark, str(tmp_path), root=root)
+    batch = citation_counts(spark.read.parquet(f"{sf001}/cite_edges.parquet"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_counts_with_late_files(spark, sf001, tmp_path):
     data = tmp_path / "data"
     data.mkdir()
