@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 import re
+from array import array
 
 import pyarrow as pa
 import regex
@@ -21,7 +22,8 @@ from citeline.session import ship_package
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 350_000  # runs, and pieces, whose ids a worker remembers, twice over
+CACHED = 700_000  # runs and pieces whose ids a worker remembers, twice over
+BITS = [1 << k for k in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -63,7 +65,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 else:
                     buckets[rank] = [i]
                     word = rank >> 8
-                    low[word] = low.get(word, 0) | 1 << (rank & 255)
+                    low[word] = low.get(word, 0) | BITS[rank & 255]
                     top |= 1 << word
         while top:
             word = (top & -top).bit_length() - 1
@@ -93,31 +95,12 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Memory:
-    """Remembers what was asked for lately: a full half replaces the older half."""
-
-    def __init__(self):
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def get(self, key: str, make) -> bytes:
-        value = self.new.get(key)
-        if value is None:
-            value = self.old.get(key)
-            if value is None:
-                value = make(key)
-            if len(key) < 64:
-                self.new[key] = value
-                if len(self.new) >= CACHED:
-                    self.old, self.new = self.new, {}
-        return value
-
-
 class Encoder:
     """Encodes texts; remembers the ids of runs between single spaces.
 
     No piece of the split pattern crosses a single space between two other
     characters, except to begin with it, so such runs can be encoded apart.
+    A full memory becomes the older half, which the next full one replaces.
     """
 
     RUNS = regex.compile(r"(?<=\S) (?=\S)")
@@ -126,23 +109,37 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.runs, self.pieces = Memory(), Memory()
-
-    def _piece(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode("utf-8"), self.ranks)
-        return b"".join([x.to_bytes(4, "little") for x in ids])
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
-    def _run(self, run: str) -> bytes:
-        # A space and letters are one piece, as most runs are.
-        if run[1:].isalpha() and (run[0] == " " or run[0].isalpha()):
-            return self._piece(run)
-        return b"".join([self.pieces.get(p, self._piece) for p in self.PIECES.findall(run)])
+    def _ids(self, run: str) -> bytes:
+        """Packed ids of a run or of one piece, which is a run as well."""
+        ids = self.new.get(run)
+        if ids is not None:
+            return ids
+        ids = self.old.get(run)
+        if ids is None:
+            # A space and letters are one piece, as most runs are.
+            one = run[1:].isalpha() and (run[0] == " " or run[0].isalpha())
+            pieces = [run] if one else self.PIECES.findall(run)
+            if len(pieces) == 1:
+                ids = array("I", merge_piece(run.encode("utf-8"), self.ranks)).tobytes()
+            else:
+                ids = b"".join(map(self._ids, pieces))
+        if len(run) < 64:
+            self.new[run] = ids
+            if len(self.new) >= CACHED:
+                self.old, self.new = self.new, {}
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         first, *rest = self.RUNS.split(text) if self.UNEVEN.search(text) else text.split(" ")
-        get, encode = self.runs.get, self._run
-        return b"".join([get(first, encode), *[get(" " + run, encode) for run in rest]])
+        runs = [first, *[" " + run for run in rest]]
+        found = list(map(self.new.get, runs))
+        if None in found:
+            found = [self._ids(run) if ids is None else ids for run, ids in zip(runs, found)]
+        return b"".join(found)
 
 
 def _with_column(batch: pa.RecordBatch, values: list[bytes], name: str) -> pa.RecordBatch:
