@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeline.functions.parsing import SIGNED_DIGITS, positive_id, strip_quotes_once
+from citeline.functions.parsing import SIGNED_DIGITS, strip_quotes_once
 from citeline.operators.citations import valid_edges
 
 
@@ -30,20 +30,19 @@ def mutual_citations(edges: DataFrame) -> DataFrame:
             .where(F.col("_lo") != F.col("_hi")).select("patent_a", "patent_b"))
 
 
+# Two numbers, each with optional spaces around it and an optional pair of
+# double quotes, and at most one trailing carriage return.
+DELIVERY_LINE = r'\A *("?)([0-9]+)\1 *, *("?)([0-9]+)\3 *\r?\z'
+
+
 def delivery_fields(value: Column) -> tuple[Column, Column, Column]:
     """(valid, citing, cited) of one raw delivery line.
 
-    Valid: after dropping one trailing carriage return the line splits at
-    commas into exactly two fields, each -- trimmed of spaces, with one
-    pair of surrounding double quotes removed -- ASCII digits with a value
-    from 1 to 2^63-1.
+    Valid: the line reads like ``DELIVERY_LINE`` and both numbers lie between
+    1 and 2^63-1.
     """
-    line = F.regexp_replace(value, r"\r\z", "")
-    parts = F.split(line, ",")
-    f1 = positive_id(strip_quotes_once(F.btrim(F.get(parts, 0), F.lit(" "))))
-    f2 = positive_id(strip_quotes_once(F.btrim(F.get(parts, 1), F.lit(" "))))
-    valid = (F.size(parts) == 2) & f1.isNotNull() & f2.isNotNull()
-    return F.coalesce(valid, F.lit(False)), f1, f2
+    citing, cited = [F.regexp_extract(value, DELIVERY_LINE, group).try_cast("bigint") for group in (2, 4)]
+    return F.coalesce((citing > 0) & (cited > 0), F.lit(False)), citing, cited
 
 
 def check_delivery(lines: DataFrame) -> DataFrame:
