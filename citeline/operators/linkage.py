@@ -1,12 +1,10 @@
 """Citations paired with the records of their citing and cited patents.
 
 A citation row is paired with every record row of each end, so repeated
-records count again.  Each job first collapses the edges to
-(citing, cited, multiplicity) and each record table to
-(patent, attribute, multiplicity), joins those, and re-aggregates as early
-as the attribute allows.  After the first join and aggregation the most
-cited patent is one row per attribute value, so the second join never sees
-its raw rows.
+records count again.  Record tables are first collapsed to
+(patent, attribute, multiplicity).  Citation rows join those as they are and
+are aggregated right after, as early as the attribute allows: the second join
+sees the most cited patent as one row per attribute value, never its raw rows.
 """
 
 from __future__ import annotations
@@ -18,11 +16,6 @@ from citeline.functions.parsing import country_code
 from citeline.operators.citations import citation_counts, valid_edges
 
 
-def edge_multiplicity(edges: DataFrame) -> DataFrame:
-    """(citing, cited, m): distinct non-null edges with their row counts."""
-    return valid_edges(edges).groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("m"))
-
-
 def record_attr(patents: DataFrame, attr, name: str) -> DataFrame:
     """(patent, <name>, r): each patent's attribute values with their record counts."""
     return patents.groupBy("patent", attr.alias(name)).agg(F.count(F.lit(1)).alias("r"))
@@ -32,8 +25,8 @@ def country_pair_citations(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(citing_country, cited_country, n_citations) over all record pairings."""
     cc = record_attr(patents, country_code("country"), "citing_country")
     dc = record_attr(patents, country_code("country"), "cited_country")
-    step = (edge_multiplicity(edges).join(cc.withColumnRenamed("patent", "citing"), "citing")
-            .groupBy("citing_country", "cited").agg(F.sum(F.col("m") * F.col("r")).alias("w")))
+    step = (valid_edges(edges).join(cc.withColumnRenamed("patent", "citing"), "citing")
+            .groupBy("citing_country", "cited").agg(F.sum("r").alias("w")))
     return (step.join(dc.withColumnRenamed("patent", "cited"), "cited")
             .groupBy("citing_country", "cited_country")
             .agg(F.sum(F.col("w") * F.col("r")).cast("bigint").alias("n_citations")))
@@ -43,8 +36,8 @@ def citation_lag_histogram(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(lag_years, n_citations): citing record's gyear minus cited record's gyear."""
     cy = record_attr(patents, F.col("gyear"), "citing_year")
     dy = record_attr(patents, F.col("gyear"), "cited_year")
-    step = (edge_multiplicity(edges).join(cy.withColumnRenamed("patent", "citing"), "citing")
-            .groupBy("citing_year", "cited").agg(F.sum(F.col("m") * F.col("r")).alias("w")))
+    step = (valid_edges(edges).join(cy.withColumnRenamed("patent", "citing"), "citing")
+            .groupBy("citing_year", "cited").agg(F.sum("r").alias("w")))
     return (step.join(dy.withColumnRenamed("patent", "cited"), "cited")
             .groupBy((F.col("citing_year") - F.col("cited_year")).cast("int").alias("lag_years"))
             .agg(F.sum(F.col("w") * F.col("r")).cast("bigint").alias("n_citations")))
@@ -54,8 +47,8 @@ def citations_made_by_year(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(gyear, n_citations, n_unrecorded): citations made per citing year, and those to
     cited numbers without any record."""
     cy = record_attr(patents, F.col("gyear"), "gyear")
-    step = (edge_multiplicity(edges).join(cy.withColumnRenamed("patent", "citing"), "citing")
-            .groupBy("gyear", "cited").agg(F.sum(F.col("m") * F.col("r")).alias("w")))
+    step = (valid_edges(edges).join(cy.withColumnRenamed("patent", "citing"), "citing")
+            .groupBy("gyear", "cited").agg(F.sum("r").alias("w")))
     known = patents.select(F.col("patent").alias("cited")).distinct().withColumn("_known", F.lit(True))
     j = step.join(known, "cited", "left")
     return (j.groupBy("gyear")
@@ -76,14 +69,14 @@ def _diversity(weighted: DataFrame, key: str, n_name: str, index_name: str) -> D
 def generality_index(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(cited, n_classified, generality): spread of a patent's citations over citing classes."""
     cls = record_attr(patents, F.col("nclass"), "cls").withColumnRenamed("patent", "citing")
-    w = edge_multiplicity(edges).join(cls, "citing").select("cited", "cls", (F.col("m") * F.col("r")).alias("k"))
+    w = valid_edges(edges).join(cls, "citing").select("cited", "cls", F.col("r").alias("k"))
     return _diversity(w, "cited", "n_classified", "generality")
 
 
 def originality_index(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(citing, n_classified, originality): spread of a patent's references over cited classes."""
     cls = record_attr(patents, F.col("nclass"), "cls").withColumnRenamed("patent", "cited")
-    w = edge_multiplicity(edges).join(cls, "cited").select("citing", "cls", (F.col("m") * F.col("r")).alias("k"))
+    w = valid_edges(edges).join(cls, "cited").select("citing", "cls", F.col("r").alias("k"))
     return _diversity(w, "citing", "n_classified", "originality")
 
 
@@ -140,8 +133,8 @@ def assignee_members(patents: DataFrame) -> DataFrame:
 def assignee_self_citations(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(assignee, n_made, n_self): citations made by an assignee's patents and those to itself."""
     members = assignee_members(patents)
-    made = (edge_multiplicity(edges).join(members.withColumnRenamed("patent", "citing"), "citing")
-            .groupBy("assignee", "cited").agg(F.sum("m").alias("w")))
+    made = (valid_edges(edges).join(members.withColumnRenamed("patent", "citing"), "citing")
+            .groupBy("assignee", "cited").agg(F.count(F.lit(1)).alias("w")))
     own = members.withColumnRenamed("patent", "cited").withColumn("_own", F.lit(True))
     j = made.join(own, ["assignee", "cited"], "left")
     return (j.groupBy("assignee")

@@ -24,8 +24,7 @@ def test_counts_aggregate_partially_and_prune(spark, sf001):
     p = plan_of(df)
     assert "partial_count" in p
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<citing:bigint,cited:bigint>" in final or "citing" in final
+    assert "ReadSchema: struct<citing:bigint,cited:bigint>" in p
 
 
 def test_claims_scan_reads_only_used_columns(spark, sf001):
@@ -34,9 +33,18 @@ def test_claims_scan_reads_only_used_columns(spark, sf001):
     assert "ReadSchema: struct<country:string,claims:string>" in p
 
 
+def test_citations_are_shuffled_once_before_they_shrink(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan_of(reports.generality_index(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # citations: by citing patent, then summed by class and by cited patent; records: summed, then joined
+    assert p.count("Exchange hashpartitioning") == 5
+
+
 def test_patent_filter_is_pushed_down(spark, sf001):
     from pyspark.sql import functions as F
     df = reports.citation_counts(spark, sf001).where(F.col("cited") == 3318501)
     p = plan_of(df)
-    assert "PushedFilters: [IsNotNull(cited), IsNotNull(citing), EqualTo(cited,3318501)]" in p or \
-        "EqualTo(cited,3318501)" in p
+    assert "EqualTo(cited,3318501)" in p
