@@ -4,12 +4,12 @@ The country is the 5th field with its double quotes removed; claims is the
 9th field, passed on as it is.
 """
 
+import csv
 import sys
 
 COUNTRY, CLAIMS = 4, 8
 
-for line in sys.stdin:
-    fields = line.rstrip("\n").split(",")
+for fields in csv.reader(sys.stdin):
     if len(fields) <= CLAIMS:
         continue
     sys.stdout.write(fields[COUNTRY].replace('"', "") + "\t" + fields[CLAIMS] + "\n")

@@ -37,7 +37,7 @@ def country_claims_piped(spark: SparkSession, data_dir: str, map_program: str =
                          num_reducers: int | None = None) -> DataFrame:
     """Floored average claims per country computed by external map and reduce programs.
 
-    Records are rendered as comma-joined lines; carriage returns and line
+    Records are rendered as comma-separated lines, quoted where needed; carriage returns and line
     feeds inside a field become spaces so that each record stays one line
     (claims are trimmed of both anyway).  Both programs are shipped with
     the job and run next to it.

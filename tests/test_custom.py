@@ -6,6 +6,9 @@ import pandas as pd
 import pytest
 
 from citeline.operators.custom import map_records, pipe_commands, reduce_groups
+from citeline.plans.custom_jobs import country_claims_piped
+from citeline.plans.reports import country_claims_average
+from test_goldens import patents
 
 
 def test_map_records_emits_zero_or_more_rows(spark):
@@ -54,3 +57,14 @@ def test_pipe_fails_on_nonzero_exit(spark, tmp_path):
     lines = spark.createDataFrame([("x",)], "value string")
     with pytest.raises(Exception):
         pipe_commands(spark, lines, f"{sys.executable} bad.py", None, [str(bad)]).collect()
+
+
+def test_piped_average_equals_builtin_one(spark, tmp_path):
+    rows = [{"patent": 1, "gyear": 1970, "country": '"AA"', "claims": "1,234"},
+            {"patent": 2, "gyear": 1970, "country": '"AA"', "claims": "10"},
+            {"patent": 3, "gyear": 1970, "country": 'B,"B', "claims": " 7 "},
+            {"patent": 4, "gyear": 1970, "country": '""', "claims": None}]
+    patents(spark, rows).write.parquet(str(tmp_path / "patent_records.parquet"))
+    piped = sorted(map(tuple, country_claims_piped(spark, str(tmp_path)).collect()))
+    assert piped == sorted(map(tuple, country_claims_average(spark, str(tmp_path)).collect()))
+    assert piped == [("", 0), ("AA", 10), ("B,B", 7)]
