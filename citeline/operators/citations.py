@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeline.functions.parsing import UNSIGNED_DIGITS, ascii_long
+from citeline.functions.parsing import UNSIGNED_DIGITS, ascii_long, floor_div
 
-# Lists longer than this are written as several rows of one cited patent,
-# so no single row -- and no single task's buffer -- holds an unbounded list.
-MAX_LIST_ITEMS = 1_000_000
+# Citing numbers that one row of a citing list covers.
+BLOCK_NUMBERS = 100_000
 
 
 def valid_edges(edges: DataFrame, citing: str = "citing", cited: str = "cited") -> DataFrame:
@@ -35,25 +34,19 @@ def citation_counts(edges: DataFrame, citing: str = "citing", cited: str = "cite
             .agg(F.count(F.lit(1)).alias("n_citations")))
 
 
-def citing_lists(edges: DataFrame, citing: str = "citing", cited: str = "cited",
-                 max_items: int = MAX_LIST_ITEMS) -> DataFrame:
-    """(cited, citing_list): every patent citing each cited patent, ascending, repeats kept.
+def citing_blocks(edges: DataFrame, citing: str = "citing", cited: str = "cited") -> DataFrame:
+    """(cited, block, citing_list, row_counts): who cites each patent, in blocks of citing numbers.
 
-    A cited patent with more than ``max_items`` citing rows is split into
-    several rows, each a sorted slice of at most about ``max_items`` items
-    (by hash of the citing value), so no row grows without bound; together
-    the rows hold every item exactly once.  Below the bound there is exactly
-    one row per cited patent.
+    A row lists the citing patents numbered from ``block * BLOCK_NUMBERS`` up to
+    the next block, ascending, each once; ``row_counts`` says how many citation
+    rows each has.  No row exceeds ``BLOCK_NUMBERS`` items, whatever the number
+    of citations.
     """
-    e = valid_edges(edges, citing, cited).select(F.col(cited).alias("cited"), F.col(citing).alias("citing"))
-    counts = e.groupBy("cited").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_items)
-    chunks = F.ceil(F.col("_n") / F.lit(max_items))
-    e = (e.join(counts, "cited", "left")
-         .withColumn("_chunk", F.when(F.col("_n").isNull(), F.lit(0))
-                     .otherwise(F.pmod(F.xxhash64("citing"), chunks))))
-    return (e.groupBy("cited", "_chunk")
-            .agg(F.sort_array(F.collect_list("citing")).alias("citing_list"))
-            .drop("_chunk"))
+    pairs = (valid_edges(edges, citing, cited)
+             .groupBy(F.col(cited).alias("cited"), F.col(citing).alias("citing")).agg(F.count(F.lit(1)).alias("n")))
+    block = floor_div("citing", F.lit(BLOCK_NUMBERS)).alias("block")
+    return (pairs.groupBy("cited", block).agg(F.sort_array(F.collect_list(F.struct("citing", "n"))).alias("_items"))
+            .select("cited", "block", F.col("_items.citing").alias("citing_list"), F.col("_items.n").alias("row_counts")))
 
 
 def render_list(items: Column | str, sep: str = ",") -> Column:
@@ -62,9 +55,10 @@ def render_list(items: Column | str, sep: str = ",") -> Column:
     return F.array_join(F.transform(items, lambda x: x.cast("string")), sep)
 
 
-def list_lengths(lists: DataFrame, items: str = "citing_list") -> DataFrame:
-    """Replace each list by its length: a narrow projection, no shuffle."""
-    return lists.withColumn("n_citations", F.size(items).cast("bigint")).drop(items)
+def list_lengths(blocks: DataFrame) -> DataFrame:
+    """(cited, n_citations) from citing lists: the citation rows that each patent's blocks stand for."""
+    rows = F.aggregate("row_counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return blocks.groupBy("cited").agg(F.sum(rows).alias("n_citations"))
 
 
 def parse_list_line(value: Column | str, sep: str = "\t") -> dict[str, Column]:

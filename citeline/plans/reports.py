@@ -34,20 +34,27 @@ def invert_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.invert_edges(table(spark, data_dir, "cite_edges"))
 
 
-def parse_list_lines(lines: DataFrame) -> DataFrame:
-    """(cited, citing_list) from written ``cited TAB a,b,c`` lines."""
-    parts = F.split(F.col("value"), "\t", 2)
-    items = F.transform(F.filter(F.split(F.get(parts, 1), ","), lambda x: x != ""), lambda x: x.cast("bigint"))
-    return lines.select(parts.getItem(0).cast("bigint").alias("cited"), items.alias("citing_list"))
+def write_citing_blocks(blocks: DataFrame, path: str) -> None:
+    """Write citing lists as gzip text: ``cited TAB block TAB a,b,c TAB rows of a,of b,of c``."""
+    line = F.concat_ws("\t", F.col("cited").cast("string"), F.col("block").cast("string"),
+                       citations.render_list("citing_list"), citations.render_list("row_counts"))
+    write_lines(blocks.select(line.alias("value")), path, compression="gzip")
+
+
+def read_citing_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The citing lists that :func:`write_citing_blocks` wrote."""
+    parts = F.split(F.col("value"), "\t")
+    numbers = [F.split(parts.getItem(i), ",").cast("array<bigint>") for i in (2, 3)]
+    return read_text_lines(spark, path).select(
+        parts.getItem(0).cast("bigint").alias("cited"), parts.getItem(1).cast("bigint").alias("block"),
+        numbers[0].alias("citing_list"), numbers[1].alias("row_counts"))
 
 
-def citing_patents_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write every cited patent's citing list as gzip text ``cited TAB a,b,c``; return the lists."""
-    path = output_path(spark, "citing_patents_lists", out)
-    lists = citations.citing_lists(table(spark, data_dir, "cite_edges"))
-    line = F.concat_ws("\t", F.col("cited").cast("string"), citations.render_list("citing_list"))
-    write_lines(lists.select(line.alias("value")), path, compression="gzip")
-    return parse_list_lines(read_text_lines(spark, path))
+def citing_patents_blocks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every cited patent's citing patents as gzip text, in blocks of bounded size; return them."""
+    path = output_path(spark, "citing_patents_blocks", out)
+    write_citing_blocks(citations.citing_blocks(table(spark, data_dir, "cite_edges")), path)
+    return read_citing_blocks(spark, path)
 
 
 def parse_count_lines(lines: DataFrame, sep: str) -> DataFrame:
@@ -60,9 +67,9 @@ def citation_counts_chained(spark: SparkSession, data_dir: str, out: str | None
                             sep: str = "\t") -> DataFrame:
     """Write ``cited SEP n`` lines (tab by default); return the counts.
 
-    The counts equal the citing-list lengths; when the lists are not needed
-    they are counted directly from the edges, which shuffles one partial
-    count per key and task instead of every citing number.
+    The counts equal the citing-list lengths, but come directly from the
+    edges, which shuffles one partial count per key and task instead of
+    every citing number.
     """
     path = output_path(spark, "citation_counts_chained", out)
     counts = citations.citation_counts(table(spark, data_dir, "cite_edges"))
@@ -194,7 +201,32 @@ def inner_join_counts_by_year(spark: SparkSession, data_dir: str, out: str | Non
     rows = joins.inner_join_counts(table(spark, data_dir, "patent_records"),
                                    citations.citation_counts(table(spark, data_dir, "cite_edges")))
     write_delimited(rows.orderBy("gyear", "patent", "country"), path, sep=",")
-    return rows
+    line = r"(?s)^([^,]*),(.*),([^,]*),([^,]*)$"  # the country may hold commas
+    patent, country, gyear, n = [F.regexp_extract("value", line, i) for i in range(1, 5)]
+    return read_text_lines(spark, path).select(
+        patent.cast("bigint").alias("patent"), country.alias("country"), gyear.try_cast("int").alias("gyear"),
+        n.cast("bigint").alias("n_citations"))
+
+
+def stored_outputs_report(spark: SparkSession, data_dir: str, lists_path: str | None = None,
+                          packed_path: str | None = None, out: str | None = None) -> DataFrame:
+    """The report of records and counts, joined from what earlier jobs have stored.
+
+    ``lists_path`` holds written citing lists and ``packed_path`` the SequenceFile
+    of records packed by country; the job that writes it runs first for each one
+    not given.  Writes ``patent,country,n`` lines.
+    """
+    path = output_path(spark, "stored_outputs_report", out)
+    if lists_path is None:
+        lists_path = path + "-lists"
+        citing_patents_blocks(spark, data_dir, lists_path)
+    if packed_path is None:
+        packed_path = path + "-packed"
+        patents_by_country_sequencefile(spark, data_dir, packed_path)
+    patents = records.unpack_patents_by_country(read_sequencefile(spark, packed_path))
+    counts = citations.list_lengths(read_citing_blocks(spark, lists_path))
+    write_delimited(joins.citation_report(patents, counts), path, sep=",")
+    return read_report_lines(spark, path)
 
 
 def sql_citation_report(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -246,14 +278,16 @@ def country_year_sorted_counts(spark: SparkSession, data_dir: str, out: str | No
 
 
 def write_country_year_counts(unpacked: DataFrame, path: str) -> DataFrame:
-    """Count (country, gyear) and write one file per country group, years ascending."""
+    """Count (country, gyear), write one file per country group, years ascending; return what was written."""
     counts = unpacked.groupBy("country", "gyear").agg(F.count(F.lit(1)).alias("n_patents"))
-    counts = counts.withColumn("year_rank", F.row_number().over(
-        Window.partitionBy("country").orderBy("gyear")))
     laid_out = secondary_sort(counts, ["country"], ["country", "gyear"])
     line = F.format_string("%s\t%d -> %d", F.col("country"), F.col("gyear"), F.col("n_patents"))
     write_lines(laid_out.select(line.alias("value")), path)
-    return counts.select("country", "gyear", "n_patents", F.col("year_rank").cast("int"))
+    country, gyear, n = [F.regexp_extract("value", r"(?s)^(.*)\t(\S+) -> ([0-9]+)$", i) for i in range(1, 4)]
+    written = read_text_lines(unpacked.sparkSession, path).select(
+        country.alias("country"), gyear.try_cast("int").alias("gyear"), n.cast("bigint").alias("n_patents"))
+    rank = F.row_number().over(Window.partitionBy("country").orderBy("gyear"))
+    return written.withColumn("year_rank", rank)
 
 
 def country_claims_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,10 +310,18 @@ def approx_claims_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.claims_quantiles(table(spark, data_dir, "patent_records"))
 
 
-def country_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per country: its name and ``year->n`` for every year, ascending."""
-    return summaries.country_timeline(table(spark, data_dir, "patent_records"),
-                                      table(spark, data_dir, "country_names"))
+def country_timeline(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One line per country: its name and ``year->n`` for every year, ascending.
+
+    Writes ``country TAB name TAB timeline`` lines and returns what was written.
+    """
+    path = output_path(spark, "country_timeline", out)
+    write_delimited(summaries.country_timeline(table(spark, data_dir, "patent_records"),
+                                               table(spark, data_dir, "country_names")).orderBy("country"),
+                    path, sep="\t")
+    parts = F.split(F.col("value"), "\t")
+    return read_text_lines(spark, path).select(
+        *[parts.getItem(i).alias(name) for i, name in enumerate(["country", "name", "timeline"])])
 
 
 def country_year_coverage(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:

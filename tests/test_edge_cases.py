@@ -1,7 +1,7 @@
 """Boundary cases of the operators: nulls, repeats, junk and empty input."""
 
 import pytest
-from citeline.operators import citations, joins, records, summaries
+from citeline.operators import citations, joins, linkage, records, summaries
 from citeline.sources.blobs import slice_bytes
 from test_goldens import patents
 
@@ -10,19 +10,23 @@ def test_duplicates_self_loops_and_nulls(spark):
     edges = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (None, 2), (4, None)], "citing bigint, cited bigint")
     counts = {r["cited"]: r["n_citations"] for r in citations.citation_counts(edges).collect()}
     assert counts == {2: 2, 3: 1}
-    lists = {r["cited"]: r["citing_list"] for r in citations.citing_lists(edges).collect()}
-    assert lists == {2: [1, 1], 3: [3]}
+    lists = {r["cited"]: (r["citing_list"], r["row_counts"]) for r in citations.citing_blocks(edges).collect()}
+    assert lists == {2: ([1], [2]), 3: ([3], [1])}
     assert citations.invert_edges(edges).count() == 5
 
 
-def test_long_lists_split_into_bounded_rows(spark):
-    edges = spark.createDataFrame([(i, 7) for i in range(50)] + [(1, 8)], "citing bigint, cited bigint")
-    rows = citations.citing_lists(edges, max_items=10).collect()
-    seven = [r["citing_list"] for r in rows if r["cited"] == 7]
-    assert len(seven) >= 5
-    assert all(lst == sorted(lst) for lst in seven)
-    assert sorted(x for lst in seven for x in lst) == list(range(50))
-    assert [r["citing_list"] for r in rows if r["cited"] == 8] == [[1]]
+def test_hot_patent_is_spread_over_bounded_rows(spark):
+    citers = spark.range(0, 1_000_000, 4).selectExpr("id AS citing", "7L AS cited")
+    often = spark.range(300_000).selectExpr("5L AS citing", "7L AS cited")
+    rows = citations.citing_blocks(citers.union(often)).orderBy("block").collect()
+    assert [r["block"] for r in rows] == list(range(10))
+    assert [x for r in rows for x in r["citing_list"]] == sorted([5, *range(0, 1_000_000, 4)])
+    assert sum(n for r in rows for n in r["row_counts"]) == 550_000 and rows[0]["row_counts"][2] == 300_000
+
+
+def test_class_shares_of_four_billion_citations(spark):
+    weighted = spark.createDataFrame([(1, "a", 4_000_000_000), (1, "b", 4_000_000_000)], "cited bigint, cls string, k bigint")
+    assert linkage._diversity(weighted, "cited", "n", "index").first()["index"] == 0.5
 
 
 def test_claims_average_blank_junk_and_negative(spark):

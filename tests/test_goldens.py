@@ -15,9 +15,9 @@ def test_patent_1000089_has_ten_citations(spark):
     citers = [5395228, 5544405, 5503546, 5505610, 5277853, 5571464, 5540869, 5505607, 5505611, 5807591]
     edges = spark.createDataFrame([(c, 1000089) for c in citers], "citing bigint, cited bigint")
     assert citations.citation_counts(edges).collect()[0]["n_citations"] == 10
-    lists = citations.citing_lists(edges).collect()
-    assert lists[0]["citing_list"] == sorted(citers)
-    assert citations.list_lengths(citations.citing_lists(edges)).collect()[0]["n_citations"] == 10
+    lists = citations.citing_blocks(edges).collect()
+    assert [c for r in sorted(lists, key=lambda r: r["block"]) for c in r["citing_list"]] == sorted(citers)
+    assert citations.list_lengths(citations.citing_blocks(edges)).collect()[0]["n_citations"] == 10
 
 
 def test_spain_average_claims_is_eight(spark):

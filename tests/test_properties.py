@@ -20,7 +20,7 @@ def test_counts_sum_to_edges_and_match_lists(spark, rows):
     n_valid = sum(1 for a, b in rows if a is not None and b is not None)
     total = counts.agg(F.sum("n_citations")).first()[0] or 0
     assert total == n_valid
-    lengths = citations.list_lengths(citations.citing_lists(edges))
+    lengths = citations.list_lengths(citations.citing_blocks(edges))
     assert sorted(map(tuple, lengths.collect())) == sorted(map(tuple, counts.collect()))
 
 

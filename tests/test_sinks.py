@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from citeline.operators.citations import citation_counts, citing_lists
+from citeline.operators.citations import citation_counts, citing_blocks
 from citeline.plans import chain, ingest, reports
 
 
@@ -19,20 +19,40 @@ def read_parts(path, opener=open):
     return lines
 
 
-def test_citing_lists_written_as_gzip_lines(spark, sf001, tmp_out):
-    df = reports.citing_patents_lists(spark, sf001, out=tmp_out)
+def test_citing_blocks_written_as_gzip_lines(spark, sf001, tmp_out):
+    df = reports.citing_patents_blocks(spark, sf001, out=tmp_out)
     files = glob.glob(os.path.join(tmp_out, "part-*"))
     assert files and all(f.endswith(".gz") for f in files)
     lines = read_parts(tmp_out, gzip.open)
-    expected = {r["cited"]: r["citing_list"] for r in
-                citing_lists(spark.read.parquet(f"{sf001}/cite_edges.parquet")).collect()}
+    expected = {(r["cited"], r["block"]): (r["citing_list"], r["row_counts"]) for r in
+                citing_blocks(spark.read.parquet(f"{sf001}/cite_edges.parquet")).collect()}
     assert len(lines) == len(expected)
-    for line in lines[:200]:
-        key, items = line.split("\t")
-        assert [int(x) for x in items.split(",")] == expected[int(key)]
+    for line in lines:
+        cited, block, *lists = line.split("\t")
+        assert tuple([int(x) for x in items.split(",")] for items in lists) == expected[int(cited), int(block)]
     assert df.count() == len(expected)
     with pytest.raises(Exception):
-        reports.citing_patents_lists(spark, sf001, out=tmp_out)
+        reports.citing_patents_blocks(spark, sf001, out=tmp_out)
+
+
+def test_results_are_what_was_written(spark, sf001, tmp_path):
+    for name in ("inner_join_counts_by_year", "country_year_sorted_counts", "country_timeline"):
+        out = str(tmp_path / name)
+        df = getattr(reports, name)(spark, sf001, out=out)
+        assert all(f.startswith(f"file://{out}/part-") for f in df.inputFiles()) and df.inputFiles()
+
+
+def test_timeline_lines_in_country_order(spark, sf001, tmp_out):
+    reports.country_timeline(spark, sf001, out=tmp_out)
+    countries = [line.split("\t")[0] for line in read_parts(tmp_out)]
+    assert len(countries) > 10 and countries == sorted(countries)
+
+
+def test_sql_report_keeps_its_rows_after_another_load(spark, data_root):
+    held = reports.sql_citation_report(spark, f"{data_root}/sf0.001")
+    before = sorted(map(tuple, held.collect()))
+    assert reports.sql_citation_report(spark, f"{data_root}/sf0.01").count() > len(before)
+    assert sorted(map(tuple, held.collect())) == before
 
 
 def test_counts_sinks(spark, sf001, tmp_path):
@@ -89,6 +109,22 @@ def test_chain_outputs_and_refusal(spark, sf001, tmp_path):
     assert not glob.glob(out + ".staging-*")
 
 
+def test_chain_reads_comma_separated_files(spark, sf001, tmp_path):
+    for name in ("cite_edges", "patent_records"):  # in the published layout: a header, codes in quotes
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        country = [F.regexp_replace("country", '"', "").alias("country") if c == "country" else c for c in rows.columns]
+        rows.select(*country).write.csv(str(tmp_path / name), header=True, quoteAll=True)
+    from_text = chain.run_citation_reports(spark, str(tmp_path / "cite_edges"), str(tmp_path / "patent_records"),
+                                           str(tmp_path / "text"), count_sep="|", input_format="csv")
+    from_tables = chain.citation_reports_chain(spark, sf001, out=str(tmp_path / "tables"))
+    assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_tables.collect()))
+    for name in chain.OUTPUTS:
+        opener = gzip.open if name == "citing_lists" else open
+        written = [sorted(line.replace("|", "\t") for line in read_parts(str(tmp_path / kind / name), opener))
+                   for kind in ("text", "tables")]
+        assert written[0] == written[1]
+
+
 def test_ingest_and_upsert_are_rerun_safe(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     first = sorted(map(tuple, ingest.ingest_cite_delivery(spark, sf001, root=root).collect()))
@@ -104,4 +140,4 @@ def test_ingest_and_upsert_are_rerun_safe(spark, sf001, tmp_path):
     once = sorted(map(tuple, ingest.citation_counts_upsert(spark, sf001, root=croot).collect()))
     twice = sorted(map(tuple, ingest.citation_counts_upsert(spark, sf001, root=croot).collect()))
     assert once == twice
-    assert len(glob.glob(os.path.join(croot, "increments", "delivery=*"))) == 1
+    assert len(glob.glob(os.path.join(croot, "base-*", "increments", "delivery=*"))) == 1
