@@ -13,7 +13,9 @@ import heapq
 import os
 import re
 from array import array
+from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,7 +24,9 @@ from citeline.session import ship_package
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 700_000  # runs and pieces whose ids a worker remembers, twice over
+CACHED = 1_400_000  # runs and pieces whose ids a worker remembers
+QUEUED = 500        # pieces merged through one queue
+END = b"\xff"       # a byte that UTF-8 never uses
 BITS = [1 << k for k in range(256)]
 
 
@@ -37,62 +41,70 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the lowest-ranked neighbours merge first, the leftmost of equals.
+class RankQueue:
+    """Merges pieces; all that are passed together share one queue.
 
-    Millions of short pieces pass through here, so the queue is kept in local
-    variables instead of an object.
+    ``END`` stands between pieces.  No pair in the table of ranks holds it, so
+    nothing merges across it.
     """
-    whole = ranks.get(piece)
-    if whole is not None:
-        return [whole]
-    n, rank_of = len(piece), ranks.get
-    after = list(range(1, n + 2))    # start of the part that follows the one at i
-    before = list(range(-1, n))
-    due = [-1] * (n + 1)             # rank of the pair that starts at i
-    buckets: dict[int, list[int]] = {}
-    low: dict[int, int] = {}         # bit r % 256 of word r // 256: bucket r holds something
-    top = 0                          # bit w: word w has a bit set
-    changed = range(n - 1)
-    while True:
-        for i in changed:
-            middle = after[i]
-            rank = rank_of(piece[i:after[middle]], -1) if middle < n else -1
-            due[i] = rank
-            if rank >= 0:
-                if rank in buckets:
-                    heapq.heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    word = rank >> 8
-                    low[word] = low.get(word, 0) | BITS[rank & 255]
-                    top |= 1 << word
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = {token: rank for token, rank in ranks.items() if len(token) == 1 or END not in token}
+        single = [bytes([b]) for b in range(256)]
+        self.tokens = np.array([self.ranks.get(a, -1) for a in single])
+        self.pairs = np.array([self.ranks.get(a + b, -1) for a in single for b in single])
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of every piece: the lowest-ranked neighbours merge first, the leftmost of equals."""
+        text = END + END.join(pieces) + END
+        n, rank_of, push, pop = len(text), self.ranks.get, heapq.heappush, heapq.heappop
+        codes = np.frombuffer(text, np.uint8).astype(np.int64)
+        token = self.tokens[codes].tolist()
+        due = [*self.pairs[codes[:-1] << 8 | codes[1:]].tolist(), -1]  # rank of the pair that starts at i
+        after = list(range(1, n + 2))           # start of the part that follows the one at i
+        before = list(range(-1, n))
+        buckets = defaultdict(list)
+        for i, rank in enumerate(due):
+            buckets[rank].append(i)
+        del buckets[-1]
+        low: dict[int, int] = defaultdict(int)  # bit r % 256 of word r // 256: bucket r holds something
+        for rank in buckets:
+            low[rank >> 8] |= BITS[rank & 255]
+        top = sum(1 << word for word in low)    # bit w: word w has a bit set
         while top:
             word = (top & -top).bit_length() - 1
-            bits = low[word]
-            first = bits & -bits
-            rank = word << 8 | first.bit_length() - 1
-            bucket = buckets[rank]
-            i = heapq.heappop(bucket)
+            rank = word << 8 | (low[word] & -low[word]).bit_length() - 1
+            bucket, least = buckets[rank], rank
+            while bucket and least >= rank:     # until a pair turns up that comes before this bucket
+                i = pop(bucket)
+                if due[i] != rank:              # the pair changed since it was queued
+                    continue
+                gone, left = after[i], before[i]
+                after[i] = end = after[gone]
+                before[end] = i
+                token[i], due[gone] = rank, -1
+                for at, pair in ((i, text[i:after[end]]), (left, text[left:end])):
+                    due[at] = new = rank_of(pair, -1)
+                    if new >= 0:
+                        if not buckets[new]:
+                            low[new >> 8] |= BITS[new & 255]
+                            top |= 1 << (new >> 8)
+                            if new < least:
+                                least = new
+                        push(buckets[new], at)
             if not bucket:
-                del buckets[rank]
-                low[word] = bits = bits ^ first
-                if not bits:
+                low[word] ^= BITS[rank & 255]
+                if not low[word]:
                     top ^= 1 << word
-            if due[i] == rank:  # else the pair changed since it was queued
-                break
-        else:
-            break
-        gone = after[i]
-        after[i] = end = after[gone]
-        before[end] = i
-        due[gone] = -1
-        changed = (i, before[i]) if i else (i,)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
+        packed, ids, i = [], [], 1
+        while i < n:
+            if text[i] == 255:
+                packed.append(array("I", ids).tobytes())
+                ids = []
+            else:
+                ids.append(token[i])
+            i = after[i]
+        return packed
 
 
 class Encoder:
@@ -100,46 +112,55 @@ class Encoder:
 
     No piece of the split pattern crosses a single space between two other
     characters, except to begin with it, so such runs can be encoded apart.
-    A full memory becomes the older half, which the next full one replaces.
+    A full memory keeps what the latest texts used.
     """
 
-    RUNS = regex.compile(r"(?<=\S) (?=\S)")
-    UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")  # where a space is not such a single one
+    RUNS = re.compile(r" (?=\S)(?<=\S )")
     PIECES = regex.compile(SPLIT_PATTERN)
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def _ids(self, run: str) -> bytes:
-        """Packed ids of a run or of one piece, which is a run as well."""
-        ids = self.new.get(run)
-        if ids is not None:
-            return ids
-        ids = self.old.get(run)
-        if ids is None:
-            # A space and letters are one piece, as most runs are.
-            one = run[1:].isalpha() and (run[0] == " " or run[0].isalpha())
-            pieces = [run] if one else self.PIECES.findall(run)
-            if len(pieces) == 1:
-                ids = array("I", merge_piece(run.encode("utf-8"), self.ranks)).tobytes()
-            else:
-                ids = b"".join(map(self._ids, pieces))
-        if len(run) < 64:
-            self.new[run] = ids
-            if len(self.new) >= CACHED:
-                self.old, self.new = self.new, {}
+        self.source = ranks
+        self.queue = RankQueue(ranks)
+        self.known: dict[str, bytes] = {}
+
+    def _runs(self, text: str) -> list[str]:
+        first, *rest = text.split(" ")
+        if [first, *rest] != text.split():  # other white space than single spaces
+            first, *rest = self.RUNS.split(text)
+        return [first, *[" " + run for run in rest]]
+
+    def _learn(self, runs: list[str]) -> None:
+        """Add the ids of ``runs`` and of their pieces, which are runs as well."""
+        known = self.known
+        # A space and letters are one piece, as most runs are.
+        cut = {run: self.PIECES.findall(run) for run in runs if not (run[1:].isalpha() and (run[0] == " " or run[0].isalpha()))}
+        pieces = {run for run in runs if run not in cut}.union(*cut.values())
+        new = [piece for piece in pieces if piece not in known]
+        for i in range(0, len(new), QUEUED):
+            part = new[i:i + QUEUED]
+            known.update(zip(part, self.queue.merge([piece.encode("utf-8") for piece in part])))
+        for run, parts in cut.items():
+            known[run] = b"".join([known[piece] for piece in parts])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        split = [self._runs(text) for text in texts]
+        used = set().union(*split)
+        self._learn([run for run in used if run not in self.known])
+        ids = [b"".join(map(self.known.__getitem__, runs)) for runs in split]
+        if len(self.known) > CACHED:
+            self.known = {run: self.known[run] for run in used}
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        first, *rest = self.RUNS.split(text) if self.UNEVEN.search(text) else text.split(" ")
-        runs = [first, *[" " + run for run in rest]]
-        found = list(map(self.new.get, runs))
-        if None in found:
-            found = [self._ids(run) if ids is None else ids for run, ids in zip(runs, found)]
-        return b"".join(found)
+
+_latest: list[Encoder] = []
+
+
+def worker_encoder(ranks: dict[bytes, int]) -> Encoder:
+    """This process's encoder, with what it learned in earlier tasks if they used the same ranks."""
+    if not _latest or _latest[0].source is not ranks:
+        _latest[:] = [Encoder(ranks)]
+    return _latest[0]
 
 
 def _with_column(batch: pa.RecordBatch, values: list[bytes], name: str) -> pa.RecordBatch:
@@ -154,19 +175,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Replace ``text`` by ``ids``: its token ids, four little-endian bytes each.
 
     The whole text is encoded, without special tokens; null counts as empty
-    and has no ids.
+    and has no ids.  An earlier column ``ids`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)  # a rank file, about a megabyte
-    rest = docs.select(*[c for c in docs.columns if c != "text"], "text")
+    rest = docs.select(*[c for c in docs.columns if c.lower() not in ("text", "ids")], "text")
 
     def run(batches):
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                ids = [encoder.encode(t.as_py() or "") for t in part.column("text")]
+                ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 yield _with_column(part.select(part.schema.names[:-1]), ids, "ids")
 
     return rest.mapInArrow(run, f"{_fields(rest.drop('text'))}, ids binary".lstrip(", "))
@@ -174,6 +195,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; null ids give no bytes."""
+    rows = rows.drop("decoded")
     spark = rows.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
