@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeline.llm.common import scratch, stored
+from citeline.llm.common import free_name, scratch, stored
 
 
 class DigestIndex:
@@ -73,13 +73,14 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def keep_first_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     found = accept_new_texts(docs, index).where("kept")
-    keyed = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    own = free_name(docs, "digest")
+    keyed = docs.withColumn(own, F.sha2(F.coalesce("text", F.lit("")), 256))
 
     def matching(keys: DataFrame) -> DataFrame:
-        same = (keyed["_digest"] == keys["digest"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"])
+        same = (keyed[own] == keys["digest"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"])
         return keyed.join(keys, same, "left_semi")
 
     # Only documents repeated with their id need a pass that drops rows.
     once = matching(found.where("repeats = 1"))
-    repeated = matching(found.where("repeats > 1")).dropDuplicates(["_digest"])
-    return once.unionByName(repeated).drop("_digest")
+    repeated = matching(found.where("repeats > 1")).dropDuplicates([own])
+    return once.unionByName(repeated).drop(own)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeline.llm import byte_bpe, digests, mixing, personal_data, simhash, substrings, toxicity, url_rules
 from citeline.llm import perspectives, vector_search
-from citeline.llm.common import scratch
+from citeline.llm.common import free_name, scratch
 from citeline.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -111,8 +111,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the toxicity model rejects."""
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
-    return scored.where(F.col("score") < TOXIC_FROM).drop("score")
+    score = free_name(docs, "score")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir), score)
+    return scored.where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -123,9 +124,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every near-duplicate group; ``docs`` holds no exact copies."""
     kept = simhash.near_duplicates(docs, shingle=4, max_distance=4).where("kept")
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = (keyed["_hash"] == kept["text_hash"]) & keyed["doc_id"].eqNullSafe(kept["doc_id"])
-    return keyed.join(kept, same, "left_semi").drop("_hash")
+    own = free_name(docs, "hash")
+    keyed = docs.withColumn(own, F.xxhash64("text"))
+    same = (keyed[own] == kept["text_hash"]) & keyed["doc_id"].eqNullSafe(kept["doc_id"])
+    return keyed.join(kept, same, "left_semi").drop(own)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -136,7 +138,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document in place of its text, with their number.
 
-    ``ids`` holds four little-endian bytes per token.
+    ``ids`` holds four little-endian bytes per token.  Earlier columns called
+    ``ids`` or ``n_tokens`` are replaced.
     """
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
     coded = byte_bpe.encode_texts(docs, ranks)

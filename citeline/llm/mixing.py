@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeline.llm.common import count_words, scratch, stored
+from citeline.llm.common import count_words, free_name, scratch, stored
 
 ROWS_PER_BUCKET = 2_000
 
@@ -112,10 +112,11 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most_repeat
 
 def write_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``mix`` takes, each as often as it is taken."""
+    own, times, turn = (free_name(docs, name) for name in ("hash", "times", "turn"))
     keys = (mix.where("taken > 0").groupBy("doc_id", "text_hash", "source")
-            .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = (keyed["_hash"] == keys["text_hash"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"]) \
+            .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias(times)))
+    keyed = docs.withColumn(own, F.xxhash64("text"))
+    same = (keyed[own] == keys["text_hash"]) & keyed["doc_id"].eqNullSafe(keys["doc_id"]) \
         & keyed["source"].eqNullSafe(keys["source"])
-    return (keyed.join(keys.select("*"), same).select(*[keyed[c] for c in docs.columns], "_times")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times", "_pass"))
+    return (keyed.join(keys, same).select(*[keyed[c] for c in docs.columns], times)
+            .withColumn(turn, F.explode(F.sequence(F.lit(1), times))).drop(times, turn))

@@ -139,11 +139,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(grams, ratio, w, float(bias))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with the column ``score``, from 0 to 1, of its whole ``text``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """``docs`` with the score of its whole ``text``, from 0 to 1, as ``column``.
 
     A null or empty text gets the score of a text without any known n-gram.
+    An earlier column of that name is replaced.
     """
+    docs = docs.drop(column)
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)  # at most KEPT_FEATURES n-grams
@@ -155,7 +157,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [kept_grams(t.as_py(), place) for t in batch.column("text")]
             raw = np.array([weighted[f].sum() / np.sqrt(squares[f].sum() + 1) for f in found], float) + known.bias
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, column])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, score double")
+    return docs.mapInArrow(run, f"{fields}, `{column}` double")

@@ -147,8 +147,11 @@ def test_encoding_matches_library(frame, docs):
         assert list(memoryview(r["ids"]).cast("I")) == library.encode_ordinary(text)
         assert r["decoded"] == text.encode()
     encoder = byte_bpe.Encoder(ranks)
-    for text in ("ab" * 30_000, "a  b \n c\u3000d\x1c e", " lead", "trail ", "it's  we'll\t\tx"):
-        assert list(memoryview(encoder.encode(text)).cast("I")) == library.encode_ordinary(text)
+    rng = random.Random(6)
+    texts = ["ab" * 30_000, "a" * 50_000, "a  b \n c\u3000d\x1c e", " lead", "trail ", "it's  we'll\t\tx", "a\n b", " "]
+    texts += ["".join(rng.choices(" \n\t\x1c\u3000ab'sl\u00e91,\U0001f600", k=rng.randrange(30))) for _ in range(2000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert list(memoryview(ids).cast("I")) == library.encode_ordinary(text)
 
 
 def test_toxicity_learns_marked_words(spark, empty):
@@ -191,3 +194,21 @@ def test_nearest_vectors(spark, monkeypatch):
 
 def _padded(rows):
     return plain.best_vectors([(i, v and v + [0.0] * (8 - len(v))) for i, v in rows])
+
+
+CLASHING = ["text_hash", "_hash", "_digest", "digest", "kept", "score", "ids", "n_tokens", "size", "taken", "_times", "_pass"]
+
+
+@pytest.mark.parametrize("step", [jobs.drop_toxic, jobs.drop_exact_copies, jobs.drop_near_copies, jobs.mix_documents,
+                                  jobs.encode_documents])
+def test_steps_keep_columns_that_clash(spark, step, monkeypatch):
+    none = toxicity.np.zeros(0)
+    monkeypatch.setattr(jobs, "toxicity_model", lambda *_: toxicity.ToxicityModel(none.astype(int), none, none, -30.0))
+    rows = [(i, f"text {i}", "a", *[f"{c} {i}" for c in CLASHING]) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *CLASHING])
+    out = step(spark, docs, "")
+    kept = [c for c in docs.columns if c in out.columns and c not in ("ids", "n_tokens")]
+    assert len(set(out.columns)) == len(out.columns)
+    assert set(docs.columns) - set(kept) <= {"text", "ids", "n_tokens"}
+    assert {r[0] for r in out.select("doc_id").collect()} <= set(range(8))
+    assert all(r[c] == f"{c} {r['doc_id']}" for r in out.collect() for c in kept if c in CLASHING)
