@@ -32,6 +32,31 @@ def country_pair_citations(edges: DataFrame, patents: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("w") * F.col("r")).cast("bigint").alias("n_citations")))
 
 
+def cohort_impact(edges: DataFrame, patents: DataFrame) -> DataFrame:
+    """Citations of every patent against those of its technology category and grant year.
+
+    One row per distinct (patent, cat, gyear): n_citations, cohort_mean,
+    impact (n_citations / cohort_mean; null for a cohort without citations)
+    and share_above, the share of the cohort with more citations.  Cohorts are
+    ranked over their distinct citation counts, so no task sorts a whole one.
+    """
+    counts = citation_counts(edges).withColumnRenamed("cited", "patent")
+    rows = (patents.select("patent", "cat", "gyear").distinct().join(counts, "patent", "left")
+            .withColumn("n_citations", F.coalesce("n_citations", F.lit(0).cast("bigint"))))
+    levels = rows.groupBy("cat", "gyear", "n_citations").agg(F.count(F.lit(1)).alias("size"))
+    cohort = Window.partitionBy("cat", "gyear")
+    above = cohort.orderBy(F.col("n_citations").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.sum("size").over(cohort)
+    stats = levels.select(
+        F.col("cat").alias("c"), F.col("gyear").alias("y"), F.col("n_citations").alias("level"),
+        (F.sum(F.col("n_citations") * F.col("size")).over(cohort) / size).alias("cohort_mean"),
+        (F.coalesce(F.sum("size").over(above), F.lit(0)) / size).alias("share_above"))
+    same = F.col("cat").eqNullSafe(F.col("c")) & F.col("gyear").eqNullSafe(F.col("y"))
+    return rows.join(stats, same & (F.col("n_citations") == F.col("level"))).select(
+        "patent", "cat", "gyear", "n_citations", "cohort_mean",
+        F.when(F.col("cohort_mean") > 0, F.col("n_citations") / F.col("cohort_mean")).alias("impact"), "share_above")
+
+
 def citation_lag_histogram(edges: DataFrame, patents: DataFrame) -> DataFrame:
     """(lag_years, n_citations): citing record's gyear minus cited record's gyear."""
     cy = record_attr(patents, F.col("gyear"), "citing_year")

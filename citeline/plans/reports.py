@@ -418,6 +418,11 @@ def assignee_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.assignee_h_index(*_edges_patents(spark, data_dir))
 
 
+def cohort_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each patent is cited compared with its category and grant year."""
+    return linkage.cohort_impact(*_edges_patents(spark, data_dir))
+
+
 # ------------------------------------------------------------- corpus
 
 
@@ -436,6 +441,22 @@ def book_line_grep(spark: SparkSession, data_dir: str, needle: str = "CHAPTER")
     return text.grep_lines(table(spark, data_dir, "book_lines"), needle)
 
 
+def book_file_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that best set each corpus file apart from the others."""
+    return text.file_keywords(table(spark, data_dir, "book_lines"), k)
+
+
+def book_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the corpus's search index as Parquet and return it.
+
+    The files are sorted by word, so a search for one word reads only the
+    row groups whose range holds it.
+    """
+    path = output_path(spark, "book_search_index", out)
+    text.search_index(table(spark, data_dir, "book_lines")).orderBy("word", "file").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct words per corpus file."""
     return text.distinct_words_by_file(table(spark, data_dir, "book_lines"))
