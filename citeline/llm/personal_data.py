@@ -93,14 +93,19 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 
 def _coded_words(text: Column, seeds: Column) -> Column:
-    """Words with digits outside the inside of seeds: their span, context and seed kind, if any."""
+    """Words with digits outside the inside of seeds: their span, context and seed kind, if any.
+
+    The word of a seed is its whole text, so seeds that begin alike stay apart.
+    """
     words = F.when(F.regexp_like(text, F.lit("[0-9]")), find_spans(text, CODED_WORD))
     context = lambda s: F.lower(F.regexp_extract(F.right(s["before"], F.lit(64)), r"(\S+)\s*$", 1))
     around = lambda w: F.filter(seeds, lambda s: (s["start"] < w["start"] + F.length(w["found"]))
                                 & (s["end"] > w["start"]))
+    first = lambda w: F.get(around(w), F.lit(0))
+    whole = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
     marked = F.transform(words, lambda w: F.struct(
         w["start"].alias("start"), (w["start"] + F.length(w["found"])).alias("end"),
-        w["found"].alias("word"), context(w).alias("context"), F.get(around(w), F.lit(0)).alias("seed")))
+        F.coalesce(whole(first(w)), w["found"]).alias("word"), context(w).alias("context"), first(w).alias("seed")))
     # The later words of a seed with spaces in it have a context inside the seed.
     return F.filter(marked, lambda m: (m["context"] != "") & (m["seed"].isNull() | (m["seed"]["start"] >= m["start"])))
 

@@ -113,6 +113,17 @@ def test_contexts_discover_identifiers(spark):
     assert spans[40] == [("email", 10, 19)] and spans[41] == []
 
 
+def _spans_by_doc(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(df).orderBy("doc_id").collect()]
+
+
+def test_seeds_that_begin_alike_teach_a_context(spark):
+    # Made-up phone numbers; the last one lacks the plus sign that the pattern asks for.
+    texts = [f"you may call: +1 (017) 555-{i}" for i in range(1000, 1040)] + ["you may call: 017-555-7713 today"]
+    assert _spans_by_doc(spark, texts)[-1] == [("phone", 14, 26)]
+
+
 def test_url_rules(spark):
     urls = ["http://a.com", "http://a.com/", "HTTPS://WWW.Example.com/en/x?y", "x://m.example.com/en/", "ftp://net/es/1",
             "http://notexample.net/fr/#a", "http://b.net/de/", None, "", "a.com/en/", "http://com:80/", "http://?x://b.com/"]
