@@ -115,24 +115,30 @@ def confident_contexts(words: DataFrame, folder: str) -> DataFrame:
 
     ``words`` has context, word and kind (null for a word that is no seed).
     Contexts and words form a graph.  A seed scores 1 for its kind; a context
-    scores the mean of its words; another word scores the mean of its
-    contexts.  ``ROUNDS`` rounds spread the scores from the seeds.
+    scores the mean of its words.  To a context, another word scores the mean
+    of its other contexts if that is at least ``CONFIDENT``, else 0: contexts
+    must not raise themselves or each other through words that no confident
+    context vouches for.  ``ROUNDS`` rounds spread the scores from the seeds.
     """
     edges = stored(words.groupBy("context", "word").agg(F.max("kind").alias("kind")), f"{folder}/graph")
     sizes = edges.groupBy("context").agg(F.count("*").alias("words"))
-    known = edges.where("kind IS NOT NULL").select("context", "word", "kind", F.lit(1.0).alias("score"))
+    known = edges.where("kind IS NOT NULL").select("context", "word", "kind", F.lit(1.0).alias("score"),
+                                                  F.lit(True).alias("seed"))
     scored = known
     open_edges = edges.where("kind IS NULL").select("context", "word")
     degree = open_edges.groupBy("word").agg(F.count("*").alias("contexts"))
     for step in range(ROUNDS):
         contexts = stored(
-            scored.groupBy("context", "kind").agg(F.sum("score").alias("sum"), F.count_if(F.col("score") == 1).alias("seeds"))
+            scored.groupBy("context", "kind").agg(F.sum("score").alias("sum"), F.count_if("seed").alias("seeds"))
             .join(sizes, "context").select("context", "kind", (F.col("sum") / F.col("words")).alias("score"), "seeds"),
             f"{folder}/contexts-{step}")
         guessed = (open_edges.join(contexts, "context").groupBy("word", "kind").agg(F.sum("score").alias("sum"))
-                   .join(degree, "word").select("word", "kind", (F.col("sum") / F.col("contexts")).alias("score")))
-        scored = known.unionByName(open_edges.join(guessed, "word").where("score < 1")
-                                   .select("context", "word", "kind", "score"))
+                   .join(degree.where("contexts > 1"), "word"))
+        own = contexts.select("context", "kind", F.col("score").alias("own"))
+        others = (F.col("sum") - F.coalesce("own", F.lit(0.0))) / (F.col("contexts") - 1)
+        scored = known.unionByName(open_edges.join(guessed, "word").join(own, ["context", "kind"], "left")
+                                   .select("context", "word", "kind", others.alias("score"), F.lit(False).alias("seed"))
+                                   .where(F.col("score") >= CONFIDENT))
     return contexts.where((F.col("score") >= CONFIDENT) & (F.col("seeds") >= LEAST_SEEDS)).select("context", "kind")
 
 

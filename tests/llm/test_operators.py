@@ -124,6 +124,15 @@ def test_seeds_that_begin_alike_teach_a_context(spark):
     assert _spans_by_doc(spark, texts)[-1] == [("phone", 14, 26)]
 
 
+def test_contexts_with_a_third_of_seeds_discover_nothing(spark):
+    # Made-up card numbers, and invoice numbers that stand after one label or after two.
+    cards = [n for n in map(str, range(4111111111110000, 4111111111111000)) if plain.personal_spans(n)][:40]
+    bills = [f"R-{i}" for i in range(60)]
+    for labels in (["number:"], ["number:", "no:"]):
+        spans = _spans_by_doc(spark, [f"the {label} {n}" for label in labels for n in cards + bills])
+        assert [len(s) for s in spans] == ([1] * 40 + [0] * 60) * len(labels)
+
+
 def test_url_rules(spark):
     urls = ["http://a.com", "http://a.com/", "HTTPS://WWW.Example.com/en/x?y", "x://m.example.com/en/", "ftp://net/es/1",
             "http://notexample.net/fr/#a", "http://b.net/de/", None, "", "a.com/en/", "http://com:80/", "http://?x://b.com/"]
