@@ -133,7 +133,9 @@ def top_matches(vectors: DataFrame, k: int = 10, factor: int = 1024, every: int
     turned into whole numbers by ``fixed_point`` first, so scores are exact as
     long as they stay below 2**53.  Vectors that are null or hold null or
     non-finite components take no part, nor do rows with a null vec_id;
-    shorter vectors count as padded with zeros.
+    shorter vectors count as padded with zeros.  A vec_id that occurs in
+    several rows is one query, with the smallest of its vectors; as a candidate
+    each of its rows counts.
 
     Returns query_id, rank (from 1), vec_id and score; equal scores rank by
     smaller vec_id.  A query with fewer than k candidates has fewer rows.
@@ -155,7 +157,8 @@ def top_matches(vectors: DataFrame, k: int = 10, factor: int = 1024, every: int
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     points = clean.withColumn("shard", deal(shards)).withColumn("block", each(blocks))
-    queries = clean.where(is_query).withColumn("block", deal(blocks)).withColumn("shard", each(shards))
+    asked_once = clean.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = asked_once.withColumn("block", deal(blocks)).withColumn("shard", each(shards))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         width = max([0, *asked["vector"].map(len), *held["vector"].map(len)])

@@ -203,7 +203,7 @@ def test_perspectives(spark):
 def test_nearest_vectors(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 1) * (1 + i % 3) for _ in range(8)]) for i in range(900)]
-    rows += [(i, rows[0][1]) for i in range(900, 920)]
+    rows += [(i, rows[0][1]) for i in range(900, 920)] + [rows[100]]  # a query that occurs twice
     rows += [(1000, None), (1001, [1.0, None]), (1002, [float("nan")]), (1003, [float("inf")]), (None, [1.0]), (1100, [0.5])]
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
