@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeline.llm.common import scratch, stored
+from citeline.llm.common import WORD_PATTERN, scratch, stored
 
 # Seeds by kind, leftmost and non-overlapping.  Written without backtracking:
 # a match starts where a run of its characters starts or the last match ended.
@@ -13,8 +13,6 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A word with a digit in it: what an identifier that no seed covers looks like.
-CODED_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 KINDS = ["email", "ip", "card", "phone"]
 ROUNDS = 4            # scoring rounds over the pattern-instance graph
@@ -33,8 +31,6 @@ def find_spans(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     add = lambda numbers: F.aggregate(numbers, F.lit(0), lambda a, x: a + x)
-    steps = F.transform(found, lambda m, i: F.length(m) + F.length(F.get(gaps, i)))
-    side = F.ceil(F.sqrt(F.size(found))).cast("int")
 
     def spans(s: Column) -> Column:
         return F.transform(s["found"], lambda m, i: F.struct(
@@ -44,8 +40,12 @@ def find_spans(text: Column, pattern: str) -> Column:
             m.alias("found"), F.get(s["gaps"], i).alias("before")))
 
     # One-element arrays name what the inner functions use, so it is computed once.
-    parts = F.array(F.struct(found.alias("found"), gaps.alias("gaps"), steps.alias("steps"), side.alias("side")))
-    summed = F.transform(parts, lambda p: F.struct(
+    parts = F.array(F.struct(found.alias("found"), gaps.alias("gaps")))
+    stepped = F.transform(parts, lambda p: F.struct(
+        p["found"].alias("found"), p["gaps"].alias("gaps"),
+        F.transform(p["found"], lambda m, i: F.length(m) + F.length(F.get(p["gaps"], i))).alias("steps"),
+        F.ceil(F.sqrt(F.size(p["found"]))).cast("int").alias("side")))
+    summed = F.transform(stepped, lambda p: F.struct(
         p["found"].alias("found"), p["gaps"].alias("gaps"), p["steps"].alias("steps"), p["side"].alias("side"),
         F.transform(F.sequence(F.lit(0), p["side"] - 1),
                     lambda b: add(F.slice(p["steps"], b * p["side"] + 1, p["side"]))).alias("sums")))
@@ -92,54 +92,93 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def _coded_words(text: Column, seeds: Column) -> Column:
-    """Words with digits outside the inside of seeds: their span, context and seed kind, if any.
+def _words(text: Column, seeds: Column) -> Column:
+    """Seeds, whole, and the words outside of them: array<struct<start, end, word, context, kind>>.
 
-    The word of a seed is its whole text, so seeds that begin alike stay apart.
+    ``context`` is the word before in small letters, null at the start of the
+    text; ``kind`` is null for a word that is no seed.
     """
-    words = F.when(F.regexp_like(text, F.lit("[0-9]")), find_spans(text, CODED_WORD))
-    context = lambda s: F.lower(F.regexp_extract(F.right(s["before"], F.lit(64)), r"(\S+)\s*$", 1))
-    around = lambda w: F.filter(seeds, lambda s: (s["start"] < w["start"] + F.length(w["found"]))
-                                & (s["end"] > w["start"]))
-    first = lambda w: F.get(around(w), F.lit(0))
-    whole = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    marked = F.transform(words, lambda w: F.struct(
-        w["start"].alias("start"), (w["start"] + F.length(w["found"])).alias("end"),
-        F.coalesce(whole(first(w)), w["found"]).alias("word"), context(w).alias("context"), first(w).alias("seed")))
-    # The later words of a seed with spaces in it have a context inside the seed.
-    return F.filter(marked, lambda m: (m["context"] != "") & (m["seed"].isNull() | (m["seed"]["start"] >= m["start"])))
-
-
-def confident_contexts(words: DataFrame, folder: str) -> DataFrame:
+    def entry(start: Column, end: Column, word: Column, context: Column, kind: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), word.alias("word"),
+                        context.alias("context"), kind.cast("string").alias("kind"))
+
+    def entries(words: Column, w: Column, i: Column) -> Column:
+        end = w["start"] + F.length(w["found"])
+        context = F.lower(F.get(words, i - 1)["found"])
+        inside = F.filter(seeds, lambda s: (s["start"] < end) & (s["end"] > w["start"]))
+        whole = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        # A seed with spaces in it belongs to the word in which it starts.
+        return F.when(F.size(inside) == 0, F.array(entry(w["start"], end, w["found"], context, F.lit(None)))).otherwise(
+            F.transform(F.filter(inside, lambda s: s["start"] >= w["start"]),
+                        lambda s: entry(s["start"], s["end"], whole(s), context, s["kind"])))
+
+    # A one-element array names the words, so they are found once.
+    named = F.array(F.struct(find_spans(text, WORD_PATTERN).alias("words")))
+    return F.flatten(F.element_at(
+        F.transform(named, lambda p: F.transform(p["words"], lambda w, i: entries(p["words"], w, i))), 1))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """(text_hash, context, word, kind) of every word or seed that follows a word."""
+    seeded = (rows.where(F.size("seeds") > 0).select("text_hash", F.explode(_words(F.col("text"), F.col("seeds"))).alias("w"))
+              .select("text_hash", "w.context", "w.word", "w.kind").where("context IS NOT NULL"))
+    # Without seeds no offsets are needed: the words are zipped with those after them.
+    plain = (rows.where(F.size("seeds") == 0).select("text_hash", F.split("text", r"[\x20\x09-\x0D]+").alias("context"))
+             .select("text_hash", "context", F.slice("context", 2, 2**31 - 1).alias("word"))
+             .select("text_hash", F.inline(F.arrays_zip("context", "word"))).where("context != '' AND word != ''")
+             .select("text_hash", F.lower("context").alias("context"), "word", F.lit(None).cast("string").alias("kind")))
+    return seeded.unionByName(plain)
+
+
+def confident_contexts(pairs: DataFrame, folder: str) -> DataFrame:
     """(context, kind) of the contexts whose words are nearly all identifiers of one kind.
 
-    ``words`` has context, word and kind (null for a word that is no seed).
+    ``pairs`` has context, word and kind (null for a word that is no seed).
     Contexts and words form a graph.  A seed scores 1 for its kind; a context
     scores the mean of its words.  To a context, another word scores the mean
     of its other contexts if that is at least ``CONFIDENT``, else 0: contexts
     must not raise themselves or each other through words that no confident
     context vouches for.  ``ROUNDS`` rounds spread the scores from the seeds.
+
+    Only contexts of seeds and words after confident contexts can score, so the
+    graph is read from ``pairs`` around these, as the rounds reach them.
     """
-    edges = stored(words.groupBy("context", "word").agg(F.max("kind").alias("kind")), f"{folder}/graph")
-    sizes = edges.groupBy("context").agg(F.count("*").alias("words"))
-    known = edges.where("kind IS NOT NULL").select("context", "word", "kind", F.lit(1.0).alias("score"),
-                                                  F.lit(True).alias("seed"))
+    def around(ends: DataFrame, side: str, step: int) -> DataFrame:
+        """All edges at the contexts or words in ``ends``."""
+        wanted = stored(ends.select(side).distinct().coalesce(16), f"{folder}/{side}-{step}")
+        return stored(pairs.join(wanted, side, "left_semi").groupBy("context", "word")
+                      .agg(F.bool_and(F.col("kind").isNull()).alias("open")), f"{folder}/edges-by-{side}-{step}")
+
+    known = stored(pairs.where("kind IS NOT NULL").select("context", "word", "kind").distinct()
+                   .withColumns({"score": F.lit(1.0), "seed": F.lit(True)}), f"{folder}/known")
+    edges = around(known, "context", 0)
     scored = known
-    open_edges = edges.where("kind IS NULL").select("context", "word")
-    degree = open_edges.groupBy("word").agg(F.count("*").alias("contexts"))
     for step in range(ROUNDS):
+        sizes = edges.groupBy("context").agg(F.count("*").alias("words"))
         contexts = stored(
             scored.groupBy("context", "kind").agg(F.sum("score").alias("sum"), F.count_if("seed").alias("seeds"))
             .join(sizes, "context").select("context", "kind", (F.col("sum") / F.col("words")).alias("score"), "seeds"),
             f"{folder}/contexts-{step}")
+        confident = contexts.where(F.col("score") >= CONFIDENT)
+        followers = edges.where("open").join(confident, "context", "left_semi")
+        if step == ROUNDS - 1 or followers.isEmpty():
+            break
+        open_edges = around(followers, "word", step).where("open").select("context", "word")
+        degree = open_edges.groupBy("word").agg(F.count("*").alias("contexts")).where("contexts > 1")
         guessed = (open_edges.join(contexts, "context").groupBy("word", "kind").agg(F.sum("score").alias("sum"))
-                   .join(degree.where("contexts > 1"), "word"))
+                   .join(degree, "word"))
         own = contexts.select("context", "kind", F.col("score").alias("own"))
         others = (F.col("sum") - F.coalesce("own", F.lit(0.0))) / (F.col("contexts") - 1)
-        scored = known.unionByName(open_edges.join(guessed, "word").join(own, ["context", "kind"], "left")
-                                   .select("context", "word", "kind", others.alias("score"), F.lit(False).alias("seed"))
-                                   .where(F.col("score") >= CONFIDENT))
-    return contexts.where((F.col("score") >= CONFIDENT) & (F.col("seeds") >= LEAST_SEEDS)).select("context", "kind")
+        judged = stored(open_edges.join(guessed, "word").join(own, ["context", "kind"], "left")
+                        .select("context", "word", "kind", others.alias("score"), F.lit(False).alias("seed"))
+                        .where(F.col("score") >= CONFIDENT), f"{folder}/judged-{step}")
+        if judged.isEmpty():
+            break
+        scored = known.unionByName(judged)
+        new = judged.join(edges.select("context").distinct(), "context", "left_anti")
+        if not new.isEmpty():
+            edges = edges.unionByName(around(new, "context", step + 1))
+    return confident.where(F.col("seeds") >= LEAST_SEEDS).select("context", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -147,8 +186,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Patterns find the seeds: email and IP addresses, card and phone numbers.
     The words before seeds are lexical contexts; those that lead to one kind
-    of identifier nearly everywhere mark further words with digits as
-    identifiers of that kind.
+    of identifier nearly everywhere mark every other word after them as an
+    identifier of that kind.
 
     Reads doc_id and text.  Returns one row per input row: doc_id, ``seeds``
     and ``spans`` (seeds and discovered ones), both
@@ -158,14 +197,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     folder = scratch(docs.sparkSession, "personal")
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
-                        seed_spans(text).alias("seeds"))
-    rows = stored(found.select("doc_id", "text_hash", "seeds",
-                               _coded_words(F.col("text"), F.col("seeds")).alias("words")), f"{folder}/rows")
-    words = rows.select("text_hash", F.explode("words").alias("w")).select(
-        "text_hash", "w.start", "w.end", "w.context", "w.word", F.col("w.seed.kind").alias("kind"))
-    discovered = (words.where("kind IS NULL").drop("kind").join(confident_contexts(words, folder), "context")
-                  .groupBy("text_hash").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
+                              seed_spans(text).alias("seeds")), f"{folder}/rows")
+    pairs = _pairs(rows)
+    contexts = stored(confident_contexts(pairs, folder).coalesce(16), f"{folder}/confident")
+    # Offsets are worked out only for texts in which such a context occurs.
+    hits = stored(pairs.where("kind IS NULL").join(contexts, "context", "left_semi").select("text_hash").distinct()
+                  .coalesce(16), f"{folder}/hits")
+    words = (rows.join(hits, "text_hash", "left_semi")
+             .select("text_hash", F.explode(_words(F.col("text"), F.col("seeds"))).alias("w"))
+             .where("w.kind IS NULL").select("text_hash", "w.start", "w.end", "w.context"))
+    discovered = stored(words.join(contexts, "context").groupBy("text_hash")
+                        .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")), f"{folder}/discovered")
     order = lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("no"),
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))

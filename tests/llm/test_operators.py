@@ -133,6 +133,14 @@ def test_contexts_with_a_third_of_seeds_discover_nothing(spark):
         assert [len(s) for s in spans] == ([1] * 40 + [0] * 60) * len(labels)
 
 
+def test_words_without_digits_and_after_digits_take_part(spark):
+    # Made-up addresses and card numbers.
+    cards = [n for n in map(str, range(4111111111110000, 4111111111111000)) if plain.personal_spans(n)][:20]
+    texts = [f"my mail: {a}{b}@firm.example" for a in "abcd" for b in "vwxyz"] + [f"card 2: {n}" for n in cards]
+    spans = _spans_by_doc(spark, texts + ["my mail: anna(at)firm", "card 2: 4111-x", "a@b.example mail: eva(at)firm 7"])
+    assert spans[40:] == [[("email", 9, 21)], [("card", 8, 14)], [("email", 0, 11), ("email", 18, 29)]]
+
+
 def test_url_rules(spark):
     urls = ["http://a.com", "http://a.com/", "HTTPS://WWW.Example.com/en/x?y", "x://m.example.com/en/", "ftp://net/es/1",
             "http://notexample.net/fr/#a", "http://b.net/de/", None, "", "a.com/en/", "http://com:80/", "http://?x://b.com/"]
