@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeline.llm import byte_bpe, digests, mixing, personal_data, simhash, substrings, toxicity, url_rules
-from citeline.llm import perspectives, vector_search
-from citeline.llm.common import free_name, scratch
+from citeline.llm import lexical_search, perspectives, repetition, vector_search
+from citeline.llm.common import free_name, scratch, stored
 from citeline.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -109,6 +109,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_matches(read_table(spark, data_dir, "embeddings"), k=10, factor=1024, every=100)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the repetition rules measure in every document, and whether they keep it."""
+    return repetition.measure_repetition(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    index = stored(lexical_search.build_index(read_table(spark, data_dir, "documents")), f"{scratch(spark, 'text-index')}/lists")
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=20)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the toxicity model rejects."""
     score = free_name(docs, "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -141,3 +142,66 @@ def best_vectors(vectors, k=10, every=100):
             scores = sorted((-sum(a * b for a, b in zip(own[0], v)), i) for i, vs in fixed.items() if i != q for v in vs)
             out.update((q, r, i, -s) for r, (s, i) in enumerate(scores[:k], 1))
     return out
+
+
+
+def merkle_paths(leaves):
+    """Per leaf its siblings from the bottom up as (before, after), and the root."""
+    paths, level, place = [[] for _ in leaves], list(leaves), list(range(len(leaves)))
+    while len(level) > 1:
+        for leaf, at in enumerate(place):
+            run = level[at // 2 * 2:at // 2 * 2 + 2]
+            paths[leaf].append(("".join(run[:at % 2]), "".join(run[at % 2 + 1:])))
+        level = [sha("".join(level[i:i + 2])) for i in range(0, len(level), 2)]
+        place = [at // 2 for at in place]
+    return paths, level[0]
+
+
+def manifest(rows):
+    """(lang, doc_id, leaf) rows to a bag of (doc_id, leaf, subroot, root, path)."""
+    langs = sorted({r[0] for r in rows}, key=lambda g: (g is not None, (g or "").encode()))
+    groups = [sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2])) for g in langs]
+    trees = [merkle_paths([r[2] for r in g]) for g in groups]
+    tops, root = merkle_paths([t[1] for t in trees])
+    return Counter((r[1], r[2], tree[1], root, tuple(path + top))
+                   for group, tree, top in zip(groups, trees, tops) for r, path in zip(group, tree[0]))
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked_documents(docs, items, k):
+    """(doc_id, text) and (item_id, text) rows to a bag of (item_id, rank, doc_id, score)."""
+    terms = {i: Counter(TERM.findall((t or "").translate(UPPER))) for i, t in docs}
+    held = Counter(t for c in terms.values() for t in c)
+    n, total = sum(bool(c) for c in terms.values()), sum(sum(c.values()) for c in terms.values())
+    out = Counter()
+    for item, text in items:
+        scores = Counter()
+        for term in TERM.findall((text or "").translate(UPPER)):
+            weight = math.floor(1000 * math.log((2 * n + 2) / (2 * held[term] + 1)))
+            for i, c in terms.items():
+                if term in c:
+                    norm = 75 + 25 * sum(c.values()) * n // total
+                    scores[i] += weight * (1_000_000_000 * c[term] // (1000 * c[term] + 12 * norm))
+        ranked = sorted((-s, i) for i, s in scores.items() if s > 0)[:k]
+        out.update((item, rank, i, -s) for rank, (s, i) in enumerate(ranked, 1))
+    return out
+
+
+def repetition(text):
+    """Base measures and the shares of word characters in repeated 5-grams, 10-grams and lines."""
+    text = text or ""
+    words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+    chars = sum(map(len, words))
+
+    def inside(n, first_too):
+        grams = [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+        counts = Counter(grams)
+        hits = [i for i, g in enumerate(grams) if counts[g] > 1 and (first_too or g in grams[:i])]
+        return {j for i in hits for j in range(i, i + n)}
+
+    dup = [x for i, x in enumerate(lines) if x in lines[:i]]
+    shares = [sum(len(words[j]) for j in inside(n, False)) for n in (5, 10)] + [sum(len(w) for x in dup for w in WORD.findall(x))]
+    return (len(words), chars, sum(c in "#*$%&|<>" for c in text), len(dup), len(inside(3, True)),
+            *[round(s / max(chars, 1), 9) for s in shares])
