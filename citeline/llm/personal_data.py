@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeline.llm.common import WORD_PATTERN, scratch, stored
@@ -15,7 +15,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 KINDS = ["email", "ip", "card", "phone"]
-ROUNDS = 4            # scoring rounds over the pattern-instance graph
+SPACES = " \t\n\x0b\x0c\r"
+# The last whole word, with white space in front, before the word that ends a text.
+LAST_WORD = f"(?<=[{SPACES}])([^{SPACES}]++)[{SPACES}]++[^{SPACES}]*+$"
 CONFIDENT = 0.8       # least score of a pattern that discovers identifiers
 LEAST_SEEDS = 5       # least number of different seeds a pattern must have met
 
@@ -92,93 +94,103 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def _words(text: Column, seeds: Column) -> Column:
-    """Seeds, whole, and the words outside of them: array<struct<start, end, word, context, kind>>.
+def seed_contexts(text: Column) -> Column:
+    """The word before every seed: array<struct<kind, seed, context>>.
 
-    ``context`` is the word before in small letters, null at the start of the
-    text; ``kind`` is null for a word that is no seed.
+    ``context`` is in small letters.  It is null where a seed is the first
+    word or where only the end of another seed of its kind stands before it.
     """
-    def entry(start: Column, end: Column, word: Column, context: Column, kind: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), word.alias("word"),
-                        context.alias("context"), kind.cast("string").alias("kind"))
-
-    def entries(words: Column, w: Column, i: Column) -> Column:
-        end = w["start"] + F.length(w["found"])
-        context = F.lower(F.get(words, i - 1)["found"])
-        inside = F.filter(seeds, lambda s: (s["start"] < end) & (s["end"] > w["start"]))
-        whole = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        # A seed with spaces in it belongs to the word in which it starts.
-        return F.when(F.size(inside) == 0, F.array(entry(w["start"], end, w["found"], context, F.lit(None)))).otherwise(
-            F.transform(F.filter(inside, lambda s: s["start"] >= w["start"]),
-                        lambda s: entry(s["start"], s["end"], whole(s), context, s["kind"])))
+    def of_kind(kind: str) -> Column:
+        pattern, _, valid = SEEDS[kind]
+        # Only at the start of the text does ``before`` begin with a whole word.
+        before = lambda s: F.when(s["start"] == F.length(s["before"]), F.concat(F.lit(" "), s["before"])).otherwise(s["before"])
+        word_before = lambda s: F.nullif(F.lower(F.regexp_extract(before(s), LAST_WORD, 1)), F.lit(""))
+        return F.transform(F.filter(find_spans(text, pattern), lambda s: valid(s["found"])),
+                           lambda s: F.struct(F.lit(kind).alias("kind"), s["found"].alias("seed"), word_before(s).alias("context")))
 
-    # A one-element array names the words, so they are found once.
-    named = F.array(F.struct(find_spans(text, WORD_PATTERN).alias("words")))
-    return F.flatten(F.element_at(
-        F.transform(named, lambda p: F.transform(p["words"], lambda w, i: entries(p["words"], w, i))), 1))
-
-
-def _pairs(rows: DataFrame) -> DataFrame:
-    """(text_hash, context, word, kind) of every word or seed that follows a word."""
-    seeded = (rows.where(F.size("seeds") > 0).select("text_hash", F.explode(_words(F.col("text"), F.col("seeds"))).alias("w"))
-              .select("text_hash", "w.context", "w.word", "w.kind").where("context IS NOT NULL"))
-    # Without seeds no offsets are needed: the words are zipped with those after them.
-    plain = (rows.where(F.size("seeds") == 0).select("text_hash", F.split("text", r"[\x20\x09-\x0D]+").alias("context"))
-             .select("text_hash", "context", F.slice("context", 2, 2**31 - 1).alias("word"))
-             .select("text_hash", F.inline(F.arrays_zip("context", "word"))).where("context != '' AND word != ''")
-             .select("text_hash", F.lower("context").alias("context"), "word", F.lit(None).cast("string").alias("kind")))
-    return seeded.unionByName(plain)
-
-
-def confident_contexts(pairs: DataFrame, folder: str) -> DataFrame:
-    """(context, kind) of the contexts whose words are nearly all identifiers of one kind.
-
-    ``pairs`` has context, word and kind (null for a word that is no seed).
-    Contexts and words form a graph.  A seed scores 1 for its kind; a context
-    scores the mean of its words.  To a context, another word scores the mean
-    of its other contexts if that is at least ``CONFIDENT``, else 0: contexts
-    must not raise themselves or each other through words that no confident
-    context vouches for.  ``ROUNDS`` rounds spread the scores from the seeds.
-
-    Only contexts of seeds and words after confident contexts can score, so the
-    graph is read from ``pairs`` around these, as the rounds reach them.
+    none = F.array().cast("array<struct<kind:string,seed:string,context:string>>")
+    return F.concat(*[F.coalesce(of_kind(kind), none) for kind in KINDS])
+
+
+def _words(text: Column) -> Column:
+    """The words of a text in small letters."""
+    return F.split(F.lower(F.trim(text, F.lit(SPACES))), f"[{SPACES}]+")
+
+
+def _bigrams(rows: DataFrame) -> DataFrame:
+    """(context, word): every word that follows another, in small letters."""
+    after = lambda words: F.slice(words, F.lit(2), F.size(words))
+    return (rows.select(_words(F.col("text")).alias("context")).select("context", after(F.col("context")).alias("word"))
+            .select(F.inline(F.arrays_zip("context", "word"))).where("word IS NOT NULL"))
+
+
+def confident_contexts(rows: DataFrame, folder: str) -> DataFrame:
+    """(context, kind) of the contexts that nearly always lead to identifiers of one kind.
+
+    Seeds induce the patterns: words that stand before ``LEAST_SEEDS`` or more
+    different seeds of a kind.  Patterns and the words after them form a graph.
+    A pattern scores the share of its followers that are instances of its kind; from
+    ``CONFIDENT`` on it is confident.  Seeds are instances, and so are words
+    of which half or more occurrences follow confident patterns.  Instances found
+    in this way can lift further patterns, until none is left to lift.  A
+    pattern never counts in favour of its own words before it is confident,
+    so it cannot lift itself.
+
+    All scores come from counts per word or per pair of a pattern and an
+    instance, so no table here has a row for every word of the corpus.
     """
-    def around(ends: DataFrame, side: str, step: int) -> DataFrame:
-        """All edges at the contexts or words in ``ends``."""
-        wanted = stored(ends.select(side).distinct().coalesce(16), f"{folder}/{side}-{step}")
-        return stored(pairs.join(wanted, side, "left_semi").groupBy("context", "word")
-                      .agg(F.bool_and(F.col("kind").isNull()).alias("open")), f"{folder}/edges-by-{side}-{step}")
-
-    known = stored(pairs.where("kind IS NOT NULL").select("context", "word", "kind").distinct()
-                   .withColumns({"score": F.lit(1.0), "seed": F.lit(True)}), f"{folder}/known")
-    edges = around(known, "context", 0)
-    scored = known
-    for step in range(ROUNDS):
-        sizes = edges.groupBy("context").agg(F.count("*").alias("words"))
-        contexts = stored(
-            scored.groupBy("context", "kind").agg(F.sum("score").alias("sum"), F.count_if("seed").alias("seeds"))
-            .join(sizes, "context").select("context", "kind", (F.col("sum") / F.col("words")).alias("score"), "seeds"),
-            f"{folder}/contexts-{step}")
-        confident = contexts.where(F.col("score") >= CONFIDENT)
-        followers = edges.where("open").join(confident, "context", "left_semi")
-        if step == ROUNDS - 1 or followers.isEmpty():
-            break
-        open_edges = around(followers, "word", step).where("open").select("context", "word")
-        degree = open_edges.groupBy("word").agg(F.count("*").alias("contexts")).where("contexts > 1")
-        guessed = (open_edges.join(contexts, "context").groupBy("word", "kind").agg(F.sum("score").alias("sum"))
-                   .join(degree, "word"))
-        own = contexts.select("context", "kind", F.col("score").alias("own"))
-        others = (F.col("sum") - F.coalesce("own", F.lit(0.0))) / (F.col("contexts") - 1)
-        judged = stored(open_edges.join(guessed, "word").join(own, ["context", "kind"], "left")
-                        .select("context", "word", "kind", others.alias("score"), F.lit(False).alias("seed"))
-                        .where(F.col("score") >= CONFIDENT), f"{folder}/judged-{step}")
-        if judged.isEmpty():
-            break
-        scored = known.unionByName(judged)
-        new = judged.join(edges.select("context").distinct(), "context", "left_anti")
-        if not new.isEmpty():
-            edges = edges.unionByName(around(new, "context", step + 1))
-    return confident.where(F.col("seeds") >= LEAST_SEEDS).select("context", "kind")
+    seeds = (rows.where(F.size("seeds") > 0).select(F.explode(seed_contexts(F.col("text"))).alias("s"))
+             .select("s.*").where("context IS NOT NULL").groupBy("context", "kind", "seed").agg(F.count("*").alias("n")))
+    patterns = stored(seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds"), F.sum("n").alias("hits"))
+                      .where(F.col("seeds") >= LEAST_SEEDS).select("context", "kind", "hits"), f"{folder}/patterns")
+    confident = patterns.select("context", "kind").limit(0)
+    if patterns.isEmpty():
+        return confident
+    followers = _bigrams(rows).groupBy("context").agg(F.count("*").alias("followers"))
+    scored = patterns.join(followers, "context")
+    new = stored(scored.where(F.col("hits") >= CONFIDENT * F.col("followers")), f"{folder}/confident-0")
+    if new.isEmpty():
+        return confident
+    scored = stored(scored, f"{folder}/scored")
+    occurrences = stored(_bigrams(rows).groupBy("word").agg(F.count("*").alias("n")), f"{folder}/occurrences")
+    step = 0
+    while not new.isEmpty():
+        step += 1
+        confident = stored(confident.unionByName(new.select("context", "kind")), f"{folder}/all-{step}")
+        vouched = (_bigrams(rows).join(confident, "context").groupBy("word", "kind").agg(F.count("*").alias("vouched"))
+                   .join(occurrences, "word").where("vouched < n AND 2 * vouched >= n").select("word", "kind"))
+        instances = stored(vouched, f"{folder}/instances-{step}")
+        rest = scored.join(confident, ["context", "kind"], "left_anti")
+        more = _bigrams(rows).join(instances, "word").groupBy("context", "kind").agg(F.count("*").alias("more"))
+        # Seeds among the instances are hits already: the sum may not exceed the followers.
+        new = stored(rest.join(more, ["context", "kind"]).where(
+            F.least(F.col("hits") + F.col("more"), "followers") >= CONFIDENT * F.col("followers")).select("context", "kind"),
+            f"{folder}/confident-{step}")
+    return confident
+
+
+def discover(rows: DataFrame, contexts: DataFrame, folder: str) -> DataFrame:
+    """(text_key, more): what follows ``contexts`` in each text and overlaps no seed."""
+    hits = stored(rows.select("text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("context"))
+                  .join(contexts, "context", "left_semi").select("text_key").distinct(), f"{folder}/hits")
+    texts = stored(rows.join(hits, "text_key", "left_semi").groupBy("text_key")
+                   .agg(F.first("text").alias("text"), F.first("seeds").alias("seeds")), f"{folder}/texts")
+    # A one-element array names the words, so they are found once.
+    words = F.transform(F.array(find_spans(F.col("text"), WORD_PATTERN)), lambda found: F.transform(
+        found, lambda w, i: F.struct(w["start"].alias("start"), (w["start"] + F.length(w["found"])).alias("end"),
+                                     F.lower(F.get(found, i - 1)["found"]).alias("context"))))
+    after = (texts.select("text_key", F.explode(F.element_at(words, 1)).alias("w")).select("text_key", "w.*")
+             .join(contexts, "context").select("text_key", "start", "end", "kind", F.lit(False).alias("seed")))
+    seeds = (texts.select("text_key", F.explode("seeds").alias("s"))
+             .select("text_key", "s.start", "s.end", "s.kind", F.lit(True).alias("seed")))
+    # Sweeping over a text from both sides finds overlaps without comparing all pairs.
+    forth = Window.partitionBy("text_key").orderBy("start", F.desc("seed")).rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy("text_key").orderBy(F.desc("start"), F.desc("seed")).rowsBetween(Window.unboundedPreceding, 0)
+    swept = (after.unionByName(seeds).withColumn("seed_end", F.max(F.when(F.col("seed"), F.col("end"))).over(forth))
+             .withColumn("seed_start", F.min(F.when(F.col("seed"), F.col("start"))).over(back)))
+    free = (F.coalesce("seed_end", F.lit(0)) <= F.col("start")) & (F.coalesce("seed_start", F.col("end")) >= F.col("end"))
+    return stored(swept.where(~F.col("seed") & free).groupBy("text_key")
+                  .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")), f"{folder}/discovered")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -197,24 +209,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     folder = scratch(docs.sparkSession, "personal")
     text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
+    rows = stored(docs.select("doc_id", F.md5(text.cast("binary")).alias("text_key"), text.alias("text"),
                               seed_spans(text).alias("seeds")), f"{folder}/rows")
-    pairs = _pairs(rows)
-    contexts = stored(confident_contexts(pairs, folder).coalesce(16), f"{folder}/confident")
-    # Offsets are worked out only for texts in which such a context occurs.
-    hits = stored(pairs.where("kind IS NULL").join(contexts, "context", "left_semi").select("text_hash").distinct()
-                  .coalesce(16), f"{folder}/hits")
-    words = (rows.join(hits, "text_hash", "left_semi")
-             .select("text_hash", F.explode(_words(F.col("text"), F.col("seeds"))).alias("w"))
-             .where("w.kind IS NULL").select("text_hash", "w.start", "w.end", "w.context"))
-    discovered = stored(words.join(contexts, "context").groupBy("text_hash")
-                        .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")), f"{folder}/discovered")
+    contexts = confident_contexts(rows, folder)
+    if contexts.isEmpty():
+        return rows.select("doc_id", "seeds", F.col("seeds").alias("spans"))
     order = lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("no"),
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
     ordered = F.transform(F.array_sort(F.transform(F.concat("seeds", "more"), order)),
                           lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.join(discovered, "text_hash", "left").select(
+    return rows.join(discover(rows, contexts, folder), "text_key", "left").select(
         "doc_id", "seeds", F.when(F.col("more").isNull(), F.col("seeds")).otherwise(ordered).alias("spans"))
 
 

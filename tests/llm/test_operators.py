@@ -141,6 +141,23 @@ def test_words_without_digits_and_after_digits_take_part(spark):
     assert spans[40:] == [[("email", 9, 21)], [("card", 8, 14)], [("email", 0, 11), ("email", 18, 29)]]
 
 
+def test_one_text_with_very_many_identifiers(spark):
+    # Made-up log of addresses, and one name where an address is expected.
+    log = "".join(f"host: 10.{i % 250}.{i // 250 % 250}.7 up\n" for i in range(30_000))
+    spans = _spans_by_doc(spark, [log + "host: gateway-7 up", "no host named"])
+    assert len(spans[0]) == 30_001 and spans[0][-1] == ("ip", len(log) + 6, len(log) + 15) and spans[1] == []
+
+
+def test_instances_lift_further_contexts(spark):
+    """Names known from one label are instances after another, whose seeds alone are too few."""
+    # Made-up addresses and member names.
+    mail = [f"{a}{b}@firm.example" for a in "abcdefgh" for b in "vwxyz"]
+    texts = [f"my mail: {m}" for m in mail] + [f"my mail: name{i}" for i in range(8)]
+    texts += [f"a copy-to: {m}" for m in mail[:6]] + [f"a copy-to: name{i % 4}" for i in range(4)] + ["a copy-to: eve(at)firm"]
+    spans = _spans_by_doc(spark, texts)
+    assert [len(s) for s in spans] == [1] * len(texts)
+
+
 def test_url_rules(spark):
     urls = ["http://a.com", "http://a.com/", "HTTPS://WWW.Example.com/en/x?y", "x://m.example.com/en/", "ftp://net/es/1",
             "http://notexample.net/fr/#a", "http://b.net/de/", None, "", "a.com/en/", "http://com:80/", "http://?x://b.com/"]
