@@ -9,7 +9,6 @@ from citeline.functions.parsing import (
     claims_value,
     country_code,
     floor_div,
-    positive_id,
     strip_quotes_once,
     trim_chars,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "claims_value",
     "country_code",
     "floor_div",
-    "positive_id",
     "strip_quotes_once",
     "trim_chars",
     "words",

@@ -53,12 +53,6 @@ def ascii_long(c: Column | str, signed: bool = True) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
-def positive_id(c: Column | str) -> Column:
-    """ASCII digits with a value from 1 to 2^63-1, else null."""
-    v = ascii_long(c, signed=False)
-    return F.when(v > 0, v)
-
-
 def claims_value(c: Column | str = "claims") -> Column:
     """Claims as a number: null or blank counts as 0, junk becomes null.
 

@@ -81,7 +81,7 @@ def validate_sort(spark: SparkSession, path: str, key: str = "key") -> DataFrame
 
     A violation is a key smaller than its predecessor in the same file, or
     a file whose first key is below the previous file's last key (files in
-    name order).  The checksum sums a 32-bit digest of every row, so it
+    order of the number in their name).  The checksum sums a 32-bit digest of every row, so it
     does not depend on order but changes when any key or payload changes.
     """
     df = spark.read.parquet(path).select(
@@ -97,7 +97,7 @@ def validate_sort(spark: SparkSession, path: str, key: str = "key") -> DataFrame
         F.sum("_h").alias("_sum"),
         F.min_by("_k", "_idx").alias("_first"),
         F.max_by("_k", "_idx").alias("_last"))
-    fw = Window.orderBy("_file")
+    fw = Window.orderBy(F.regexp_extract("_file", r"([0-9]+)", 1).try_cast("bigint"), "_file")
     between = per_file.withColumn("_prev_last", F.lag("_last").over(fw))
     return between.agg(
         F.sum("_n").cast("bigint").alias("n_rows"),

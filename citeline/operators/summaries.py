@@ -9,11 +9,6 @@ from citeline.functions.parsing import country_code, floor_div
 from citeline.operators.records import split_claims
 
 
-def with_country_code(patents: DataFrame) -> DataFrame:
-    """Replace ``country`` by its unquoted code."""
-    return patents.withColumn("country", country_code("country"))
-
-
 def country_year_counts(patents: DataFrame) -> DataFrame:
     """(country, gyear, n_patents): record rows per unquoted country and year."""
     return (patents.groupBy(country_code("country").alias("country"), "gyear")

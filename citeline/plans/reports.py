@@ -139,18 +139,9 @@ def legacy_list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_count_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """(side, cited, n_citations) rows that differ between legacy-list and edge counts."""
-    legacy = citations.legacy_counts(table(spark, data_dir, "cited_by_lines")).withColumnRenamed("n_citations", "_l")
-    edges = citations.citation_counts(table(spark, data_dir, "cite_edges")).withColumnRenamed("n_citations", "_e")
-    # Both sides hold one row per cited patent, so one full outer join on the
-    # key finds every differing row (two EXCEPTs would shuffle each side twice).
-    j = legacy.join(edges, "cited", "full")
-    sides = F.array(
-        F.when(F.col("_l").isNotNull() & (F.col("_e").isNull() | (F.col("_e") != F.col("_l"))),
-               F.struct(F.lit("legacy_only").alias("side"), F.col("_l").alias("n_citations"))),
-        F.when(F.col("_e").isNotNull() & (F.col("_l").isNull() | (F.col("_l") != F.col("_e"))),
-               F.struct(F.lit("edges_only").alias("side"), F.col("_e").alias("n_citations"))))
-    out = j.select("cited", F.explode(sides).alias("d")).where(F.col("d").isNotNull())
-    return out.select(F.col("d.side").alias("side"), "cited", F.col("d.n_citations").cast("bigint").alias("n_citations"))
+    return records.diff_results(citations.legacy_counts(table(spark, data_dir, "cited_by_lines")),
+                                citations.citation_counts(table(spark, data_dir, "cite_edges")),
+                                "cited", "n_citations", "legacy_only", "edges_only")
 
 
 # ------------------------------------------------------------- deliveries

@@ -150,14 +150,3 @@ def hop_distance(edges):
                 q.append(u)
     del dist[target]
     return dist
-
-
-def depth(edges):
-    into = defaultdict(set)
-    for a, b in clean(edges):
-        if a > b:
-            into[b].add(a)
-    d = {}
-    for v in sorted(nodes_of(edges), reverse=True):
-        d[v] = max((d[u] + 1 for u in into.get(v, ())), default=0)
-    return d

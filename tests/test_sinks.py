@@ -141,3 +141,22 @@ def test_ingest_and_upsert_are_rerun_safe(spark, sf001, tmp_path):
     twice = sorted(map(tuple, ingest.citation_counts_upsert(spark, sf001, root=croot).collect()))
     assert once == twice
     assert len(glob.glob(os.path.join(croot, "base-*", "increments", "delivery=*"))) == 1
+
+
+def test_reports_from_raw_text_set_bad_lines_aside(spark, tmp_path):
+    # Made-up files; some lines are wrong on purpose.
+    (tmp_path / "in").mkdir()
+    lines = ['"CITING","CITED"', "5,3", ' "6" , 3 ', "7,3\r", "x,3", "5", "5,3,1", "0,3", "-5,3", ",", "8,9", '"8,9"', "8;9"]
+    (tmp_path / "in" / "a.txt").write_text("\n".join(lines) + "\n", newline="")
+    (tmp_path / "in" / "b.txt").write_text("1,2\n5,3\n")
+    (tmp_path / "patents.csv").write_text('patent,gyear,gdate,appyear,country\n3,1970,1,,"US"\n5,1980,1,,\n')
+    (tmp_path / "names.csv").write_text("country,name\nUS,United States\n")
+    out = str(tmp_path / "out")
+    report = chain.run_raw_text_reports(spark, str(tmp_path / "in"), str(tmp_path / "patents.csv"), str(tmp_path / "names.csv"), out)
+    assert sorted(map(tuple, report.collect())) == [(3, "US", 4), (5, "", 0), (9, "No disponible", 1)]
+    aside = spark.read.text(f"{out}/quarantine", lineSep="\n")
+    assert sorted(r[0] for r in aside.collect()) == sorted(lines[4:10] + lines[11:])
+    assert sorted(read_parts(f"{out}/timelines", open)) == ["\t\t1980->1", "US\tUnited States\t1970->1"]
+    assert set(os.listdir(out)) == {*chain.OUTPUTS, "quarantine", "timelines", "citations"}
+    with pytest.raises(FileExistsError):
+        chain.run_raw_text_reports(spark, str(tmp_path / "in"), "", "", out)
