@@ -19,7 +19,6 @@ TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
-INDEX_BUCKETS = 64
 URL_RULES = """
     SELECT * FROM VALUES
         ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
@@ -66,14 +65,15 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
-def _new_index(spark: SparkSession) -> digests.DigestIndex:
+def _new_index(spark: SparkSession, docs: DataFrame) -> digests.DigestIndex:
     location = scratch(spark, "digest-index")
-    return digests.DigestIndex(spark, "text_digests_" + location.rsplit("-", 1)[1], location, INDEX_BUCKETS)
+    return digests.DigestIndex(spark, "text_digests_" + location.rsplit("-", 1)[1], location, docs.count())
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of every group with equal texts, starting from an empty index."""
-    return digests.label_copies(read_table(spark, data_dir, "documents"), _new_index(spark))
+    docs = read_table(spark, data_dir, "documents")
+    return digests.label_copies(docs, _new_index(spark, docs))
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group with equal texts."""
-    return digests.keep_first_copies(docs, _new_index(spark))
+    return digests.keep_first_copies(docs, _new_index(spark, docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeline.llm.common import count_words, free_name, scratch, stored
 
 ROWS_PER_BUCKET = 2_000
+BUCKETS_PER_RUN = 1_000
 
 
 def running_total(rows: DataFrame, keys: list[str], bucket: str, order: list[str], size: str) -> DataFrame:
     """Add ``total``: the sum of ``size`` up to and including each row, in order, per ``keys``.
 
-    ``bucket`` must not decrease along ``order``.  Buckets are summed first, so
-    no task ever sorts a whole group, only one bucket of it.
+    ``bucket`` must not decrease along ``order``.  Buckets are summed first, and
+    runs of buckets before them, so no task ever sorts a whole group, only one
+    bucket or one run of sums.
     """
-    sums = rows.groupBy(*keys, bucket).agg(F.sum(size).alias("_sum"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    before = sums.select(*[F.col(k).alias(f"_{k}") for k in [*keys, bucket]],
-                         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    same = F.lit(True)
-    for k in [*keys, bucket]:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    run = F.floor(F.col(bucket) / BUCKETS_PER_RUN)
+    sums = rows.groupBy(*keys, bucket).agg(F.sum(size).alias("_sum")).withColumn("_run", run)
+    runs = sums.groupBy(*keys, "_run").agg(F.sum("_sum").alias("_sum"))
+    earlier = lambda *within: Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    whole = lambda total: F.coalesce(total, F.lit(0))
+    runs = runs.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_run").alias("_of_run"),
+                       whole(F.sum("_sum").over(earlier(*keys).orderBy("_run"))).alias("_start"))
+    matches = lambda names, prefix: reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(prefix + b)) for a, b in names], F.lit(True))
+    before = sums.join(runs, matches([("_run", "run"), *[(k, k) for k in keys]], "_of_")).select(
+        *[F.col(k).alias(f"_{k}") for k in [*keys, bucket]],
+        (F.col("_start") + whole(F.sum("_sum").over(earlier(*keys, "_run").orderBy(bucket)))).alias("_before"))
+    same = matches([(k, k) for k in [*keys, bucket]], "_")
     within = (Window.partitionBy(*keys, bucket).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (rows.join(before, same)
@@ -93,10 +102,17 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most_repeat
               .withColumn("finish", F.when(F.col("target") > 0, (F.col("total") + F.col("pass") * F.col("source_size"))
                                            / F.col("target")).otherwise(0.0))
               .drop("total", "bucket"))
-    # Finish times run evenly from 0 to 1, where sources reach their targets.
-    queued = stored(passes.withColumn("slot", F.floor(F.least(F.col("finish"), F.lit(2.0)) * int(buckets))),
-                    f"{folder}/queued")
-    ordered = running_total(queued, [], "slot", ["finish", "source", "place", "doc_id", "text_hash", "pass"], "size")
+    # Finish times run evenly from 0 to 1, where sources reach their targets, each short by less than a
+    # document.  So the budget is spent soon after 1, and later passes need no place in the queue.
+    open_sources = targets.where(F.col("target") < F.col("source_size") * most_repeats)
+    short = items.groupBy("source").agg(F.max("size").alias("longest")).agg(F.sum("longest")).first()[0] or 0
+    room = open_sources.agg(F.sum("target")).first()[0]
+    last = 1 + short / room if room else 1.0
+    passes = stored(passes.withColumn("waits", (F.col("size") > 0) & (F.col("finish") <= last + 1e-9))
+                    .withColumn("slot", F.floor(F.col("finish") * int(buckets))), f"{folder}/queued")
+    ordered = running_total(passes.where("waits"), [], "slot",
+                            ["finish", "source", "place", "doc_id", "text_hash", "pass"], "size")
+    ordered = ordered.unionByName(passes.where("NOT waits"), allowMissingColumns=True)
     row = ["doc_id", "text_hash", "source", "size", "source_size", "target"]
     taken = F.when(F.col("total") <= F.lit(float(budget)), F.col("size")).otherwise(0)
     # Repeated rows share a group: each stands for as many passes as it has rows.
