@@ -66,7 +66,8 @@ def accept_new_texts(docs: DataFrame, index: DigestIndex, batch: str | None = No
     groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size"))
     new = stored(groups.hint("merge").join(index.rows(), "digest", "left_anti"), f"{folder}/new")
     index.append(new.withColumn("batch", F.lit(batch)))
-    held = index.rows().join(groups.select("digest", "group_size"), "digest")
+    # Read back without its buckets: the last join can then split a text that very many rows hold.
+    held = stored(index.rows().join(groups.select("digest", "group_size"), "digest"), f"{folder}/held")
     return rows.join(held, "digest").select(
         "digest", "doc_id", "repeats", "group_size", "keep_id",
         ((F.col("batch") == batch) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"))
