@@ -260,18 +260,40 @@ def test_texts_cannot_forge_turns(spark):
     assert all((r["mask_start"] < r["mask_end"]) == (r["speaker"] == r["assistant"]) for r in rows)
 
 
-def test_nearest_vectors(spark, monkeypatch):
+@pytest.mark.parametrize("block", [10_000, 3])
+def test_nearest_vectors(spark, monkeypatch, block):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 1) * (1 + i % 3) for _ in range(8)]) for i in range(900)]
     rows += [(i, rows[0][1]) for i in range(900, 920)] + [rows[100]]  # a query that occurs twice
     rows += [(1000, None), (1001, [1.0, None]), (1002, [float("nan")]), (1003, [float("inf")]), (None, [1.0]), (1100, [0.5])]
-    monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
+    monkeypatch.setattr(vector_search, "MOST_CELLS", 5)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block)
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     read_back = [(r["vec_id"], r["embedding"]) for r in df.collect()]
     assert bag(vector_search.top_matches(df), "query_id", "rank", "vec_id", "score") == _padded(read_back)
     assert vector_search.top_matches(df.limit(0)).count() == 0
 
 
+def test_clustered_vectors_are_searched_in_few_shards(spark, monkeypatch):
+    rng = random.Random(8)
+    centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(12)]
+    rows = [(i, [c + rng.gauss(0, 0.02) for c in centres[i % 12]]) for i in range(2400)]
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 60)
+    routed = []
+    find = vector_search.further_shards
+
+    def counted(*args):
+        routed.append(find(*args))
+        return routed[-1]
+
+    monkeypatch.setattr(vector_search, "further_shards", counted)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = bag(vector_search.top_matches(df, every=20), "query_id", "rank", "vec_id", "score")
+    assert found == plain.best_vectors([(r["vec_id"], r["embedding"]) for r in df.collect()], every=20)
+    assert routed[0].count() < 120 * 40 / 4  # 120 queries and 40 cells
+
+
 def _padded(rows):
     return plain.best_vectors([(i, v and v + [0.0] * (8 - len(v))) for i, v in rows])
 
