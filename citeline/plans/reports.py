@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeline.functions.parsing import regex_literal
 
-from citeline.operators import citations, joins, linkage, quality, ranking, records, summaries, text
+from citeline.operators import citations, joins, linkage, measures, quality, ranking, records, summaries, text
 from citeline.operators.sorting import secondary_sort, sort_records, validate_sort, with_position
 from citeline.plans.common import output_path, table
 from citeline.session import work_dir
@@ -414,6 +414,30 @@ def cohort_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.cohort_impact(*_edges_patents(spark, data_dir))
 
 
+def delayed_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patents that were overlooked for years and then cited heavily."""
+    return measures.delayed_recognition(*_edges_patents(spark, data_dir))
+
+
+def patent_measures_rebuild(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the citation measures of every recorded patent as Parquet and return them."""
+    path = output_path(spark, "patent_measures", out)
+    measures.patent_measures(*_edges_patents(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def citation_fact_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every citation with the attributes of both patents, in one folder per citing year, and return it.
+
+    A filter on citing_year reads only that year's folder.  Large years are
+    written by several tasks.
+    """
+    path = output_path(spark, "citation_facts", out)
+    facts = measures.citation_facts(*_edges_patents(spark, data_dir))
+    facts.hint("rebalance", "citing_year").write.partitionBy("citing_year").parquet(path)
+    return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
+
+
 # ------------------------------------------------------------- corpus
 
 
@@ -448,6 +472,11 @@ def book_search_index(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.parquet(path)
 
 
+def book_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that recur side by side more often than chance explains."""
+    return text.collocations(table(spark, data_dir, "book_lines"))
+
+
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct words per corpus file."""
     return text.distinct_words_by_file(table(spark, data_dir, "book_lines"))
