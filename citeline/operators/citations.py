@@ -91,6 +91,7 @@ def legacy_list_lengths(lines: DataFrame) -> DataFrame:
 
 
 def legacy_counts(lines: DataFrame) -> DataFrame:
-    """(cited, n_citations) summed over every valid legacy line of each cited patent."""
-    return (legacy_list_lengths(lines).groupBy("cited")
-            .agg(F.sum("n_items").cast("bigint").alias("n_citations")))
+    """(cited, n_citations) summed over every valid legacy line (column ``value``) of each cited patent."""
+    p = parse_list_line("value")
+    return (lines.select(p["valid"].alias("ok"), p["cited"].alias("cited"), p["n_items"].alias("n")).where("ok")
+            .groupBy("cited").agg(F.sum("n").cast("bigint").alias("n_citations")))

@@ -80,3 +80,26 @@ def delivery_typed_rows(lines: DataFrame) -> DataFrame:
             .select("file", "line_no",
                     _lenient_long(F.get(parts, 0)).alias("citing"),
                     _lenient_long(F.get(parts, 1)).alias("cited")))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """(column_name, n_rows, n_null, n_distinct, n_top) for every column of ``rows``, exactly.
+
+    ``n_top`` counts the rows that hold the most frequent value.  Text compares
+    exactly, an empty text is a value, NaN is one value and 0.0 equals -0.0.
+    The table is read once: every row gives one entry per column, and
+    entries are counted within each task before they are shuffled, so a value that
+    most rows share costs one row per task.
+    """
+    def as_text(field) -> Column:
+        value = F.col(f"`{field.name}`")
+        return (value + F.lit(0.0) if field.dataType.typeName() in ("double", "float") else value).cast("string")
+
+    cells = [F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in rows.schema.fields]
+    none = rows.sparkSession.createDataFrame([(f.name,) for f in rows.schema.fields], "column_name string")
+    counts = (rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+              .unionByName(none.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))))
+    is_null = F.col("value").isNull()
+    return counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"), F.coalesce(F.max(F.when(~is_null, F.col("n"))), F.lit(0)).alias("n_top"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeline.functions.parsing import regex_literal
 
-from citeline.operators import citations, joins, linkage, measures, quality, ranking, records, summaries, text
+from citeline.operators import citations, flows, joins, linkage, measures, quality, ranking, records, summaries, text
 from citeline.operators.sorting import secondary_sort, sort_records, validate_sort, with_position
 from citeline.plans.common import output_path, table
 from citeline.session import work_dir
@@ -220,6 +220,20 @@ def stored_outputs_report(spark: SparkSession, data_dir: str, lists_path: str |
     return read_report_lines(spark, path)
 
 
+def legacy_outputs_report(spark: SparkSession, lists_path: str | list[str], packed_path: str, out: str | None = None) -> DataFrame:
+    """The report of records and counts from an earlier run's outputs alone.
+
+    ``lists_path`` holds text lines ``cited TAB citing,citing,...``, of which
+    invalid ones are ignored, and ``packed_path`` the SequenceFile of records packed by
+    country.  Writes ``patent,country,n`` lines ordered by patent number.
+    """
+    path = output_path(spark, "legacy_outputs_report", out)
+    patents = records.unpack_patents_by_country(read_sequencefile(spark, packed_path))
+    report = joins.citation_report(patents, citations.legacy_counts(read_text_lines(spark, lists_path)))
+    write_delimited(report.orderBy("patent", "country", "n_citations"), path, sep=",")
+    return read_report_lines(spark, path)
+
+
 def sql_citation_report(spark: SparkSession, data_dir: str, table_root: str | None = None,
                         order_by: tuple[str, ...] = ("year", "country")) -> DataFrame:
     """Load ``cite`` and ``apat`` catalog tables (replacing their rows), then report in SQL."""
@@ -414,6 +428,23 @@ def cohort_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.cohort_impact(*_edges_patents(spark, data_dir))
 
 
+def citation_localization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether patents of each country are cited from home more often than technology and year suggest."""
+    return flows.citation_localization(*_edges_patents(spark, data_dir))
+
+
+def assignee_spillover_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much patenting by all others lies close to each assignee's own technology."""
+    return flows.spillover_pool(table(spark, data_dir, "patent_records"))
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every column of the report inputs."""
+    profiles = [quality.column_profile(table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+                for name in ("patent_records", "cite_edges", "country_names")]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 def delayed_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents that were overlooked for years and then cited heavily."""
     return measures.delayed_recognition(*_edges_patents(spark, data_dir))

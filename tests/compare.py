@@ -34,12 +34,20 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _near(a: tuple, b: tuple) -> bool:
+    """Equal but for floats that summing in another order may move by a last digit."""
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-12, abs_tol=2e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+        for x, y in zip(a, b))
+
+
 def compare(spark_rows, duck_rows) -> str | None:
     """None when the bags match, else a short description of the difference."""
     a, b = normalise(spark_rows), normalise(duck_rows)
     if a == b:
         return None
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
+    left, right = (sorted((x - y).elements(), key=repr) for x, y in ((a, b), (b, a)))
+    if len(left) == len(right) and all(map(_near, left, right)):
+        return None
     return (f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows; "
-            f"only in spark: {only_a}; only in duckdb: {only_b}")
+            f"only in spark: {left[:5]}; only in duckdb: {right[:5]}")
