@@ -98,15 +98,16 @@ def _anchor_batches(window: int):
 
 
 def _stretch_batches(window: int):
-    """Rows (shard key, stretch, text_hash, start) of the windows under shared anchors."""
+    """Rows (shard key, stretch, text_hash, text_check, start) of the windows under shared anchors."""
     def run(batches):
         names = WindowNames(window)
         for batch in batches:
             rows: list[tuple] = []
-            for key, text, shared, common in zip(*[batch.column(c) for c in ("text_hash", "text", "shared", "common")]):
+            for text, shared, common, *key in zip(*[batch.column(c) for c in (
+                    "text", "shared", "common", "text_hash", "text_check")]):
                 words = split_words(text.as_py())
                 runs, least = names.of(words)
-                key = key.as_py()
+                key = [k.as_py() for k in key]
                 common = set(common.as_py())
                 starts = np.flatnonzero(np.diff(least, prepend=~least[:1]))
                 ends = np.append(starts[1:], len(least))
@@ -115,15 +116,16 @@ def _stretch_batches(window: int):
                 for i in np.flatnonzero(np.isin(named[starts], shared.values.to_numpy())):
                     a, z, anchor = int(starts[i]), int(ends[i]), int(named[starts[i]])
                     if anchor not in common:
-                        rows.append((anchor, b" ".join(words[a:z + window - 1]), key, a))
+                        rows.append((anchor, b" ".join(words[a:z + window - 1]), *key, a))
                         continue
-                    rows += [(int(e), b" ".join(words[s:s + window]), key, s)
+                    rows += [(int(e), b" ".join(words[s:s + window]), *key, s)
                              for s, e in enumerate(edges[a:z].view(np.int64), a)]
             if rows:
-                anchor, stretch, key, start = zip(*rows)
+                anchor, stretch, text_hash, text_check, start = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor, pa.int64()), pa.array(stretch, pa.binary()), pa.array(key, pa.int64()),
-                     pa.array(start, pa.int32())], ["anchor", "stretch", "text_hash", "start"])
+                    [pa.array(anchor, pa.int64()), pa.array(stretch, pa.binary()), pa.array(text_hash, pa.int64()),
+                     pa.array(text_check, pa.int64()), pa.array(start, pa.int32())],
+                    ["anchor", "stretch", "text_hash", "text_check", "start"])
     return run
 
 
@@ -227,7 +229,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     folder = scratch(spark, "substrings")
-    texts = docs.select("doc_id", F.xxhash64("text", F.length("text")).alias("text_hash"), "text")
+    # Texts that share the first hash only share the anchors to look for; cuts go by both hashes.
+    texts = docs.select("doc_id", F.xxhash64("text", F.length("text")).alias("text_hash"),
+                        F.xxhash64(F.lit("check"), "text").alias("text_check"), "text")
     anchors = stored(texts.select("text_hash", "text").mapInArrow(
         _anchor_batches(window), "anchor long, text_hash long, n long"), f"{folder}/anchors")
     shared = anchors.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
@@ -236,16 +240,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                .agg(F.collect_list("anchor").alias("shared"),
                     F.collect_list(F.when(F.col("total") >= COMMON_ANCHOR, F.col("anchor"))).alias("common")))
     stretches = stored(
-        texts.select("text_hash", "text").join(by_text, "text_hash")
-        .mapInArrow(_stretch_batches(window), "anchor long, stretch binary, text_hash long, start int")
+        texts.select("text_hash", "text_check", "text").join(by_text, "text_hash")
+        .mapInArrow(_stretch_batches(window), "anchor long, stretch binary, text_hash long, text_check long, start int")
         .withColumn("stretch_hash", F.xxhash64("stretch")), f"{folder}/stretches")
     distinct = stretches.groupBy("anchor", "stretch_hash").agg(F.count("*").alias("n"), F.first("stretch").alias("stretch"))
     shards = stretches.agg(F.approx_count_distinct("stretch_hash")).first()[0] // SHARD_STRETCHES + 1
     judged = (distinct.groupBy(F.pmod("anchor", F.lit(shards))).applyInPandas(
         _judge_shard(window), "anchor long, stretch_hash long, spans array<int>"))
     shift = F.transform("spans", lambda x: x + F.col("start"))
-    removed = (stretches.select("anchor", "stretch_hash", "text_hash", "start").distinct()
+    removed = (stretches.select("anchor", "stretch_hash", "text_hash", "text_check", "start").distinct()
                .join(judged, ["anchor", "stretch_hash"])
-               .groupBy("text_hash").agg(F.flatten(F.collect_list(shift)).alias("spans")))
-    return (texts.join(removed, "text_hash", "left").select("doc_id", "text", "spans")
+               .groupBy("text_hash", "text_check").agg(F.flatten(F.collect_list(shift)).alias("spans")))
+    return (texts.join(removed, ["text_hash", "text_check"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_removal_batches, "doc_id long, n_words long, n_removed long, kept_text string"))
