@@ -99,9 +99,15 @@ def generality_index(edges: DataFrame, patents: DataFrame) -> DataFrame:
 
 
 def originality_index(edges: DataFrame, patents: DataFrame) -> DataFrame:
-    """(citing, n_classified, originality): spread of a patent's references over cited classes."""
-    cls = record_attr(patents, F.col("nclass"), "cls").withColumnRenamed("patent", "cited")
-    w = valid_edges(edges).join(cls, "cited").select("citing", "cls", F.col("r").alias("k"))
+    """(citing, n_classified, originality): spread of a patent's references over cited classes.
+
+    Citations go to their citing patent's task before they are summed.  Where
+    the join leaves them, those of a very popular patent stand together, each
+    from another citing patent: sums there would hold one entry per citation,
+    and so would a sort, hence the join by hashing the few records of a task.
+    """
+    cls = record_attr(patents, F.col("nclass"), "cls").withColumnRenamed("patent", "cited").hint("shuffle_hash")
+    w = valid_edges(edges).join(cls, "cited").select("citing", "cls", F.col("r").alias("k")).repartition("citing")
     return _diversity(w, "citing", "n_classified", "originality")
 
 

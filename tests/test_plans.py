@@ -2,6 +2,7 @@
 
 import pytest
 
+from citeline.operators import linkage
 from citeline.plans import reports
 
 
@@ -43,6 +44,22 @@ def test_citations_are_shuffled_once_before_they_shrink(spark, sf001):
     assert p.count("Exchange hashpartitioning") == 5
 
 
+def test_references_meet_at_their_citing_patent_before_they_are_summed(spark):
+    edges = spark.createDataFrame([(10, 1), (10, 2), (11, 1), (11, 1)], "citing long, cited long")
+    patents = spark.createDataFrame([(1, 5), (2, 6)], "patent long, nclass int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = linkage.originality_index(edges, patents)
+        p = plan_of(found)
+        assert sorted(map(tuple, found.collect())) == [(10, 2, 0.5), (11, 2, 0.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Sums right after the join would hold an entry for every citation of a popular patent.
+    above = p[:p.index("Join")]
+    assert "HashAggregate" not in above[above.rindex("Exchange"):]
+    assert "SortMergeJoin" not in p
+
+
 def test_patent_filter_is_pushed_down(spark, sf001):
     from pyspark.sql import functions as F
     df = reports.citation_counts(spark, sf001).where(F.col("cited") == 3318501)
